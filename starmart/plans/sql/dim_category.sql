@@ -1,0 +1,2 @@
+-- uses warehouse
+SELECT * FROM dimcategory

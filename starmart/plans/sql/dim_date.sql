@@ -1,0 +1,2 @@
+-- uses warehouse
+SELECT dateid, date, day, month, year, quarter, weekofyear FROM dimdate

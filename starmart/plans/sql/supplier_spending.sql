@@ -1,0 +1,11 @@
+-- uses warehouse
+SELECT s.companyname, CAST(SUM(t.total) AS DECIMAL(38, 2)) AS totalspend,
+       year(CURRENT_DATE) AS year, month(CURRENT_DATE) AS month
+FROM (
+    SELECT p.supplierid, SUM(CAST(od.unitprice * od.qty AS DECIMAL(10, 2))) AS total
+    FROM src_orderdetail od JOIN src_product p ON od.productid = p.productid
+    GROUP BY p.supplierid
+) t
+JOIN dimsupplier s ON t.supplierid = s.supplierid
+GROUP BY s.companyname
+ORDER BY totalspend DESC NULLS FIRST

@@ -1,0 +1,17 @@
+-- uses warehouse
+SELECT 'dimdate' AS table_name, COUNT(*) AS record_count FROM dimdate
+UNION ALL SELECT 'dimcustomer', COUNT(*) FROM dimcustomer
+UNION ALL SELECT 'dimproduct', COUNT(*) FROM dimproduct
+UNION ALL SELECT 'dimemployee', COUNT(*) FROM dimemployee
+UNION ALL SELECT 'dimcategory', COUNT(*) FROM dimcategory
+UNION ALL SELECT 'dimshipper', COUNT(*) FROM src_shipper
+UNION ALL SELECT 'dimsupplier', COUNT(*) FROM dimsupplier
+UNION ALL SELECT 'factsales', COUNT(*) FROM factsales
+UNION ALL SELECT 'staging_customers', COUNT(*) FROM src_customer
+UNION ALL SELECT 'staging_products', COUNT(*) FROM src_product
+UNION ALL SELECT 'staging_categories', COUNT(*) FROM src_category
+UNION ALL SELECT 'staging_employees', COUNT(*) FROM src_employee
+UNION ALL SELECT 'staging_shippers', COUNT(*) FROM src_shipper
+UNION ALL SELECT 'staging_suppliers', COUNT(*) FROM src_supplier
+UNION ALL SELECT 'staging_order_details', COUNT(*) FROM src_orderdetail
+UNION ALL SELECT 'staging_orders_unique_orderdates', COUNT(DISTINCT orderdate) FROM src_salesorder
