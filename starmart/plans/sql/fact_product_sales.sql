@@ -1,0 +1,8 @@
+-- uses warehouse
+SELECT ROW_NUMBER() OVER (ORDER BY od.orderid, od.productid, od.qty, od.discount, od.unitprice) AS factsalesid,
+       d.dateid, od.productid, CAST(od.qty AS INTEGER) AS quantitysold,
+       CAST(od.qty * od.unitprice AS DECIMAL(10, 2)) AS totalsales
+FROM src_orderdetail od
+JOIN src_salesorder o ON od.orderid = o.orderid
+JOIN src_product p ON od.productid = p.productid
+LEFT JOIN dimdate d ON o.orderdate = d.date
