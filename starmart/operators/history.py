@@ -85,13 +85,14 @@ def detect_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     return seq.where(F.col("_kind") == 1).select("change_id", KEY, "changed_at", "is_change")
 
 
-def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_changes(history: DataFrame, changes: DataFrame, key_start: int | None = None) -> DataFrame:
     """Apply a batch of changes to a history, returning every version afterwards.
 
     Closed versions are kept as they are.  The current version of each changed
     entity is rebuilt from its changes: it may be overwritten in place, closed
     and followed by new versions, or both.  New versions get fresh
-    ``employeehistoryid`` values above the largest existing one.
+    ``employeehistoryid`` values from ``key_start`` (default: above the
+    largest id in ``history``).
     """
     current = history.where(F.col("iscurrent"))
     closed = history.where(~F.col("iscurrent"))
@@ -129,7 +130,7 @@ def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     kept = rebuilt.where(F.col("version") == 0).drop("version")
     fresh = rebuilt.where(F.col("version") > 0).drop("employeehistoryid")
     fresh = assign_keys(fresh, "employeehistoryid", [KEY, "version"],
-                        start=next_key_start(history, "employeehistoryid")).drop("version")
+                        start=key_start or next_key_start(history, "employeehistoryid")).drop("version")
     cols = EMPLOYEE_HISTORY_COLUMNS
     return closed.select(*cols).unionByName(kept.select(*cols)).unionByName(fresh.select(*cols))
 

@@ -1,0 +1,5 @@
+-- uses warehouse
+SELECT ROW_NUMBER() OVER (ORDER BY orderid, productid, qty, discount, unitprice) AS salesid,
+       dateid, customerid, productid, employeeid, categoryid, shipperid, supplierid,
+       quantitysold, unitprice, discount, totalamount, taxamount
+FROM factsales

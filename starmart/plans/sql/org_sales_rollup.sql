@@ -1,0 +1,21 @@
+-- uses warehouse
+links AS (
+    SELECT e.employeeid, CASE WHEN m.employeeid IS NOT NULL THEN e.mgrid END AS parent
+    FROM src_employee e LEFT JOIN src_employee m ON e.mgrid = m.employeeid
+),
+walk(start, cur, steps) AS (
+    SELECT employeeid, employeeid, 0 FROM links
+    UNION ALL
+    SELECT w.start, l.parent, w.steps + 1
+    FROM walk w JOIN links l ON w.cur = l.employeeid
+    WHERE l.parent IS NOT NULL AND w.steps <= (SELECT COUNT(*) FROM links)
+),
+pairs AS (SELECT DISTINCT start, cur FROM walk),
+own AS (
+    SELECT employeeid, SUM(totalamount) AS v FROM factsales
+    WHERE employeeid IS NOT NULL GROUP BY employeeid
+)
+SELECT p.cur AS employeeid, COUNT(*) AS team_size,
+       CAST(COALESCE(SUM(own.v), 0) AS DECIMAL(38, 2)) AS team_sales
+FROM pairs p LEFT JOIN own ON own.employeeid = p.start
+GROUP BY p.cur
