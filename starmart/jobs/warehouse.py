@@ -19,9 +19,8 @@ from starmart.schemas import STAGING_ORDER_DETAILS, STAGING_SOURCES
 
 
 def _validate_staging(staging: dict[str, DataFrame]) -> None:
-    problems = {name: quality.spec_violations(staging[name], spec)
-                for name, (_, spec) in STAGING_SOURCES.items()}
-    quality.require_clean(problems)
+    specs = {name: spec for name, (_, spec) in STAGING_SOURCES.items()}
+    quality.require_clean(quality.violations_of_tables(staging, specs))
 
 
 def _counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -43,9 +42,9 @@ def staging_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     ctx = JobContext(spark, source_dir)
     _validate_staging(ctx.staging)
-    staged = [ctx.store.stage(name, df) for name, df in ctx.staging.items()]
-    ctx.store.publish(staged)
-    return _counts({s.table: ctx.store.read(s.table) for s in staged})
+    staged = ctx.store.stage_many(ctx.staging)
+    ctx.store.publish(list(staged.values()))
+    return _counts({name: ctx.store.read(name) for name in staged})
 
 
 def _write_one(ctx: JobContext, name: str, df: DataFrame) -> DataFrame:
@@ -132,12 +131,11 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     ctx = JobContext(spark, source_dir)
     _validate_staging(ctx.staging)
-    staged = {name: ctx.store.stage(name, df) for name, df in ctx.staging.items()}
+    staged = ctx.store.stage_many(ctx.staging)
     written = {name: ctx.store.read_staged(s) for name, s in staged.items()}
     dims = warehouse.build_dimensions(written)
-    for name, df in dims.as_tables().items():
-        staged[name] = ctx.store.stage(name, df)
-    staged["factsales"] = ctx.store.stage("factsales", warehouse.fact_sales(written))
+    staged.update(ctx.store.stage_many(
+        {**dims.as_tables(), "factsales": warehouse.fact_sales(written)}))
     check = {name: ctx.store.read_staged(s) for name, s in staged.items()}
     built = warehouse.Dimensions(
         customer=check["dimcustomer"], product=check["dimproduct"], category=check["dimcategory"],

@@ -91,6 +91,38 @@ def spec_violations(df: DataFrame, spec: TableSpec) -> dict[str, int]:
     return found
 
 
+def violations_of_tables(tables: dict[str, DataFrame], specs: dict[str, TableSpec]) -> dict[str, dict[str, int]]:
+    """``spec_violations`` for several tables, computed by one Spark job.
+
+    Each table contributes a one-row scan aggregate (NULL and width counts)
+    and a count of repeated keys; the pieces are unioned so all tables are
+    checked side by side.
+    """
+    frames = []
+    for name, spec in specs.items():
+        df = tables[name]
+        checks = [F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in spec.required]
+        checks += [F.count_if(F.length(F.col(c.name)) > c.width).alias(f"width:{c.name}")
+                   for c in spec.bounded if c.dtype.typeName() == "string"]
+        if checks:
+            labels = ", ".join(f"'{a}', `{a}`" for a in
+                               [f"null:{c}" for c in spec.required] +
+                               [f"width:{c.name}" for c in spec.bounded
+                                if c.dtype.typeName() == "string"])
+            frames.append(df.agg(*checks).select(
+                F.lit(name).alias("table"),
+                F.expr(f"stack({len(checks)}, {labels}) as (problem, n)")))
+        if spec.key:
+            keyed = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in spec.key]))
+            repeated = keyed.groupBy(*spec.key).count().where(F.col("count") > 1)
+            frames.append(repeated.agg(F.count(F.lit(1)).alias("n")).select(
+                F.lit(name).alias("table"), F.lit("repeated key").alias("problem"), "n"))
+    found: dict[str, dict[str, int]] = {name: {} for name in specs}
+    for row in _union(frames).where(F.col("n") > 0).collect():
+        found[row["table"]][row["problem"]] = int(row["n"])
+    return found
+
+
 def require_clean(problems: dict[str, dict[str, int]]) -> None:
     """Raise ``ConstraintViolation`` listing every table with problems."""
     bad = {t: p for t, p in problems.items() if p}
@@ -109,13 +141,19 @@ def broken_references(fact: DataFrame, dimensions: list[tuple[str, DataFrame]])
     when the dimension is empty, and a missing key is not broken when the
     dimension's keys include a NULL.  Written as one left join per dimension on
     its distinct keys, so the planner can hash-join (or broadcast a small
-    dimension) instead of running a nested-loop join per ``NOT IN``.
+    dimension) instead of running a nested-loop join per ``NOT IN``.  Whether
+    each dimension is empty or holds a NULL key is read first, for all
+    dimensions in one job (two numbers per dimension).
     """
+    stats = _union([dim.agg(F.count(F.lit(1)).alias("rows"),
+                            F.count_if(F.col(key).isNull()).alias("nulls"))
+                    .select(F.lit(i).alias("i"), "rows", "nulls")
+                    for i, (key, dim) in enumerate(dimensions)])
+    shape = {r["i"]: (r["rows"], r["nulls"]) for r in stats.collect()}
     flagged = fact.select(*[k for k, _ in dimensions])
     broken = []
     for i, (key, dim) in enumerate(dimensions):
-        # Two numbers per dimension: whether it is empty and whether it holds a NULL key.
-        total, nulls = dim.agg(F.count(F.lit(1)), F.count_if(F.col(key).isNull())).first()
+        total, nulls = shape[i]
         probe = f"_found{i}"
         found = dim.select(F.col(key).alias(probe)).where(F.col(probe).isNotNull()).distinct()
         flagged = flagged.join(found, flagged[key] == found[probe], "left")

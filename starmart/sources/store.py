@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +68,17 @@ class TableStore:
         writer.parquet(path)
         return StagedTable(table, path, version, df.schema.json(), tuple(partition_by))
 
+    def stage_many(self, frames: dict[str, DataFrame]) -> dict[str, StagedTable]:
+        """Stage several tables at once.
+
+        Each write is its own Spark job; submitting them from parallel threads
+        lets the scheduler run small writes side by side instead of one after
+        another.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, min(8, len(frames)))) as pool:
+            futures = {name: pool.submit(self.stage, name, df) for name, df in frames.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def publish(self, staged: list[StagedTable]) -> str:
         """Make all ``staged`` versions visible at once, by writing one manifest."""
         version = new_version()
@@ -74,12 +86,14 @@ class TableStore:
                 for s in staged]
         (self.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/_manifest/{version}"))
+        self._published = {**getattr(self, "_published", {}), **{s.table: s for s in staged}}
         return version
 
     def write(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write and publish one table, returning it as read back."""
-        self.publish([self.stage(table, df, partition_by)])
-        return self.read(table)
+        staged = self.stage(table, df, partition_by)
+        self.publish([staged])
+        return self.read_staged(staged)
 
     # -- reading -------------------------------------------------------------
 
@@ -100,9 +114,13 @@ class TableStore:
             return []
 
     def exists(self, table: str) -> bool:
-        return table in self.tables()
+        return table in getattr(self, "_published", {}) or table in self.tables()
 
     def read(self, table: str) -> DataFrame:
+        mine = getattr(self, "_published", {}).get(table)
+        if mine is not None:
+            # Published by this store object: its manifest is the newest (one writer per root).
+            return self.read_staged(mine)
         current = self._current()
         if table not in current:
             raise KeyError(f"table {table!r} is not published under {self.root}")
