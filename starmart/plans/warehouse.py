@@ -122,8 +122,13 @@ def build_dimensions(staging: dict[str, DataFrame]) -> Dimensions:
 
 
 def _lookup(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
-    """Replace ``column`` by the matching key of ``keys``, NULL when none matches."""
-    found = keys.select(F.col(key).alias("_lk_key")).where(F.col("_lk_key").isNotNull())
+    """Replace ``column`` by the matching key of ``keys``, NULL when none matches.
+
+    The lookup side is made distinct: keys are unique after staging checks,
+    and saying so lets the optimizer drop the whole left join from plans that
+    never read ``column`` (a report on categories skips the employee lookup).
+    """
+    found = keys.select(F.col(key).alias("_lk_key")).where(F.col("_lk_key").isNotNull()).distinct()
     return (df.join(found, df[column] == found["_lk_key"], "left")
             .drop(column).withColumnRenamed("_lk_key", column))
 
