@@ -52,7 +52,8 @@ def sales_by_employee_version(spark: SparkSession, source_dir: str) -> DataFrame
     employee per calendar day, then matched to versions with an as-of pass.
     """
     ctx = JobContext(spark, source_dir)
-    versions = history.apply_changes(history.initialize(ctx.dims.employee), _changes(ctx))
+    versions = history.apply_changes(history.initialize(ctx.dims.employee, keyed=False),
+                                     _changes(ctx), keyed=False)
     d = ctx.dims.date.select("dateid", F.to_timestamp_ntz("date").alias("orderdate"))
     daily = (ctx.sales.where(F.col("employeeid").isNotNull() & F.col("dateid").isNotNull())
              .groupBy("employeeid", "dateid")

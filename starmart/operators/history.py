@@ -42,14 +42,21 @@ def open_end() -> F.Column:
     return F.to_timestamp_ntz(F.lit(OPEN_END))
 
 
-def initialize(dimension: DataFrame, start: int = 1) -> DataFrame:
-    """One open, current version per row: valid from the hire date at midnight."""
+def initialize(dimension: DataFrame, start: int = 1, keyed: bool = True) -> DataFrame:
+    """One open, current version per row: valid from the hire date at midnight.
+
+    ``keyed=False`` leaves ``employeehistoryid`` NULL, for analyses that never
+    read it and so need not pay for numbering.
+    """
     opened = (dimension
               .withColumn("startdate", F.to_timestamp_ntz(F.col("hiredate")))
               .withColumn("enddate", open_end())
               .withColumn("iscurrent", F.lit(True)))
-    keyed = assign_keys(opened, "employeehistoryid", [KEY], start=start)
-    return keyed.select(*EMPLOYEE_HISTORY_COLUMNS)
+    if keyed:
+        opened = assign_keys(opened, "employeehistoryid", [KEY], start=start)
+    else:
+        opened = opened.withColumn("employeehistoryid", F.lit(None).cast("bigint"))
+    return opened.select(*EMPLOYEE_HISTORY_COLUMNS)
 
 
 def counted_changes(changes: DataFrame, known: DataFrame) -> DataFrame:
@@ -85,14 +92,15 @@ def detect_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     return seq.where(F.col("_kind") == 1).select("change_id", KEY, "changed_at", "is_change")
 
 
-def apply_changes(history: DataFrame, changes: DataFrame, key_start: int | None = None) -> DataFrame:
+def apply_changes(history: DataFrame, changes: DataFrame, key_start: int | None = None,
+                  keyed: bool = True) -> DataFrame:
     """Apply a batch of changes to a history, returning every version afterwards.
 
     Closed versions are kept as they are.  The current version of each changed
     entity is rebuilt from its changes: it may be overwritten in place, closed
     and followed by new versions, or both.  New versions get fresh
     ``employeehistoryid`` values from ``key_start`` (default: above the
-    largest id in ``history``).
+    largest id in ``history``), or NULL with ``keyed=False``.
     """
     current = history.where(F.col("iscurrent"))
     closed = history.where(~F.col("iscurrent"))
@@ -129,8 +137,12 @@ def apply_changes(history: DataFrame, changes: DataFrame, key_start: int | None
 
     kept = rebuilt.where(F.col("version") == 0).drop("version")
     fresh = rebuilt.where(F.col("version") > 0).drop("employeehistoryid")
-    fresh = assign_keys(fresh, "employeehistoryid", [KEY, "version"],
-                        start=key_start or next_key_start(history, "employeehistoryid")).drop("version")
+    if keyed:
+        fresh = assign_keys(fresh, "employeehistoryid", [KEY, "version"],
+                            start=key_start or next_key_start(history, "employeehistoryid"))
+    else:
+        fresh = fresh.withColumn("employeehistoryid", F.lit(None).cast("bigint"))
+    fresh = fresh.drop("version")
     cols = EMPLOYEE_HISTORY_COLUMNS
     return closed.select(*cols).unionByName(kept.select(*cols)).unionByName(fresh.select(*cols))
 
