@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators import history as H
@@ -113,3 +114,36 @@ def test_version_at(spark, initial):
          (1, T1, 4)], "employeeid long, orderdate timestamp_ntz, n int")
     got = sorted((r["n"], r["title"]) for r in H.version_at(out, facts, "orderdate").collect())
     assert got == [(2, "rep"), (3, "lead"), (4, "lead")]
+
+
+def test_scans_across_small_blocks(spark):
+    from starmart.operators import scans
+
+    rows = [(g, g // 4, (g * 7) % 5) for g in range(23)]
+    df = spark.createDataFrame(rows, "_g long, k long, v long")
+    prev = {r["_g"]: (r["prev_k"], r["prev_v"]) for r in
+            scans.previous_row(df, "_g", 3, ["k", "v"]).collect()}
+    assert prev == {g: ((None, None) if g == 0 else (rows[g - 1][1], rows[g - 1][2])) for g in range(23)}
+    best = {r["_g"]: r["m"] for r in scans.running_max(
+        df, "_g", 3, {"m": F.when(F.col("v") >= 3, F.struct("_g", "v"))}).collect()}
+    for g in range(23):
+        seen = [(x, v) for x, _, v in rows[:g + 1] if v >= 3]
+        assert (tuple(best[g]) if best[g] is not None else None) == (max(seen) if seen else None)
+
+
+def test_history_with_tiny_blocks_matches_default(spark, initial, monkeypatch):
+    from starmart.operators import scans
+
+    feed = [(1, 1, "rep", "B", "X", T0), (2, 1, "lead", "B", "Y", T1), (3, 1, "lead", None, "Z", T2),
+            (4, 1, "boss", "C", "Z", datetime(2024, 4, 1)), (5, 1, "boss", "C", "W", datetime(2024, 5, 1))]
+    many = dim(spark, [(i, "Doe", "Jo", "rep", date(1980, 1, 1), date(2020, 1, 1), "A", "X", None,
+                        None, "C", None, None) for i in range(1, 6)])
+    start = H.initialize(many)
+    wide = [(i * 10 + c, i, t, a, ci, at) for i in range(1, 6) for c, _, t, a, ci, at in feed]
+    expected = versions(H.apply_changes(start, changes(spark, wide)))
+    monkeypatch.setattr(scans, "MIN_BLOCK", 2)
+    assert versions(H.apply_changes(start, changes(spark, wide))) == expected
+    facts = spark.createDataFrame([(i, T1, 1) for i in range(1, 6)], "employeeid long, orderdate timestamp_ntz, n int")
+    hist = H.apply_changes(start, changes(spark, wide))
+    got = sorted((r["employeeid"], r["title"]) for r in H.version_at(hist, facts, "orderdate").collect())
+    assert got == [(i, "lead") for i in range(1, 6)]
