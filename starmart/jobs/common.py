@@ -7,18 +7,27 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import warehouse
+from starmart.schemas import STAGING_SOURCES
 from starmart.session import ensure_checkpoint_dir, warehouse_root
 from starmart.sources.store import TableStore
 from starmart.sources.tables import read_source
 
 
 class JobContext:
-    """Lazy access to the sources of one source folder and the store built from them."""
+    """Lazy access to the sources of one source folder and the store built from them.
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None):
+    With ``published=True`` the staging tables, dimensions and sales fact are
+    read from the last published warehouse build instead of being derived
+    from the sources: build once with ``warehouse_build``, then run any number
+    of reports over the written tables.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None,
+                 published: bool = False):
         self.spark = spark
         self.source_dir = source_dir
         self.root = root or warehouse_root(spark, source_dir)
+        self.published = published
         ensure_checkpoint_dir(spark, f"{self.root}/_checkpoints")
         self.store = TableStore(spark, self.root)
 
@@ -27,15 +36,25 @@ class JobContext:
 
     @cached_property
     def staging(self) -> dict[str, DataFrame]:
+        if self.published:
+            return {name: self.store.read(name) for name in STAGING_SOURCES}
         return warehouse.load_staging(self.spark, self.source_dir)
 
     @cached_property
     def dims(self) -> warehouse.Dimensions:
+        if self.published:
+            read = self.store.read
+            return warehouse.Dimensions(
+                customer=read("dimcustomer"), product=read("dimproduct"), category=read("dimcategory"),
+                employee=read("dimemployee"), shipper=read("dimshipper"), supplier=read("dimsupplier"),
+                date=read("dimdate"))
         return warehouse.build_dimensions(self.staging)
 
     @cached_property
     def sales(self) -> DataFrame:
         """Sales fact rows as the reports read them (no surrogate key)."""
+        if self.published:
+            return self.store.read("factsales").drop("salesid")
         return warehouse.sales_rows(self.staging)
 
     def scratch(self, name: str) -> str:

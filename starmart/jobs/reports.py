@@ -1,9 +1,12 @@
 """Report jobs over the star schema built from a source folder.
 
-The reports read the sales fact and dimensions as lazy plans over the staged
-sources, so each job is one Spark query from the source files to the result:
-Catalyst prunes every column the report does not use down to the Parquet
-scan, and dimension lookups a report does not need are never planned.
+By default the reports read the sales fact and dimensions as lazy plans over
+the staged sources, so each job is one Spark query from the source files to
+the result: Catalyst prunes every column the report does not use down to the
+Parquet scan, and dimension lookups a report does not need are dropped from
+the plan.  With ``published=True`` they read the tables of the last published
+warehouse build instead, which is how a team runs many reports over one
+build.
 """
 
 from __future__ import annotations
@@ -16,61 +19,62 @@ from starmart.jobs.common import JobContext
 from starmart.plans import marts, reports
 
 
-def top_products_by_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    ctx = JobContext(spark, source_dir)
+def top_products_by_transactions(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    ctx = JobContext(spark, source_dir, published=published)
     return reports.top_products_by_transactions(ctx.sales, ctx.dims.product, ctx.dims.category)
 
 
-def customer_activity_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
-    ctx = JobContext(spark, source_dir)
+def customer_activity_ranking(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    ctx = JobContext(spark, source_dir, published=published)
     return reports.customer_activity_ranking(ctx.sales, ctx.dims.customer, ctx.dims.product,
                                              ctx.dims.category)
 
 
-def first_week_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    ctx = JobContext(spark, source_dir)
+def first_week_sales(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    ctx = JobContext(spark, source_dir, published=published)
     return reports.first_week_sales(ctx.sales, ctx.dims.date)
 
 
-def weekly_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    ctx = JobContext(spark, source_dir)
+def weekly_category_sales(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    ctx = JobContext(spark, source_dir, published=published)
     return reports.weekly_category_sales(ctx.sales, ctx.dims.date, ctx.dims.product,
                                          ctx.dims.category)
 
 
-def average_sale_by_category_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    ctx = JobContext(spark, source_dir)
+def average_sale_by_category_country(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    ctx = JobContext(spark, source_dir, published=published)
     return reports.average_sale_by_category_country(ctx.sales, ctx.dims.product,
                                                     ctx.dims.customer, ctx.dims.date)
 
 
-def median_sale_by_category_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    ctx = JobContext(spark, source_dir)
+def median_sale_by_category_country(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    ctx = JobContext(spark, source_dir, published=published)
     return reports.median_sale_by_category_country(ctx.sales, ctx.dims.product,
                                                    ctx.dims.customer, ctx.dims.date)
 
 
-def category_quantity_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
-    ctx = JobContext(spark, source_dir)
+def category_quantity_ranking(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    ctx = JobContext(spark, source_dir, published=published)
     return reports.category_quantity_ranking(ctx.sales, ctx.dims.product, ctx.dims.category)
 
 
-def supplier_spending(spark: SparkSession, source_dir: str, as_of: date | None = None) -> DataFrame:
+def supplier_spending(spark: SparkSession, source_dir: str, as_of: date | None = None,
+                      published: bool = False) -> DataFrame:
     """Spending per supplier name over the supplier-purchase snapshot of ``as_of``."""
-    ctx = JobContext(spark, source_dir)
+    ctx = JobContext(spark, source_dir, published=published)
     snapshot = marts.supplier_purchases_rows(ctx.staging["staging_order_details"],
                                              ctx.staging["staging_products"], as_of)
     return reports.supplier_spending(snapshot, ctx.dims.supplier)
 
 
-def supplier_product_costs(spark: SparkSession, source_dir: str) -> DataFrame:
-    ctx = JobContext(spark, source_dir)
+def supplier_product_costs(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    ctx = JobContext(spark, source_dir, published=published)
     return reports.supplier_product_costs(ctx.staging["staging_order_details"],
                                           ctx.staging["staging_products"], ctx.dims.supplier)
 
 
-def supplier_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    ctx = JobContext(spark, source_dir)
+def supplier_top_products(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    ctx = JobContext(spark, source_dir, published=published)
     return reports.supplier_top_products(ctx.staging["staging_order_details"],
                                          ctx.staging["staging_products"], ctx.dims.supplier)
 
@@ -80,54 +84,54 @@ def _product_sales(ctx: JobContext) -> DataFrame:
                                     ctx.staging["staging_orders"], ctx.staging["staging_products"])
 
 
-def top_selling_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    ctx = JobContext(spark, source_dir)
+def top_selling_products(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    ctx = JobContext(spark, source_dir, published=published)
     return reports.top_selling_products(_product_sales(ctx), ctx.dims.product)
 
 
-def category_sales_trends(spark: SparkSession, source_dir: str) -> DataFrame:
-    ctx = JobContext(spark, source_dir)
+def category_sales_trends(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    ctx = JobContext(spark, source_dir, published=published)
     return reports.category_sales_trends(_product_sales(ctx), ctx.dims.product,
                                          ctx.dims.category, ctx.dims.date)
 
 
-def inventory_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
-    ctx = JobContext(spark, source_dir)
+def inventory_valuation(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    ctx = JobContext(spark, source_dir, published=published)
     return reports.inventory_valuation(ctx.dims.product)
 
 
-def supplier_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    ctx = JobContext(spark, source_dir)
+def supplier_performance(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    ctx = JobContext(spark, source_dir, published=published)
     return reports.supplier_performance(_product_sales(ctx), ctx.dims.product, ctx.dims.supplier)
 
 
-def employee_sales_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    ctx = JobContext(spark, source_dir)
+def employee_sales_performance(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    ctx = JobContext(spark, source_dir, published=published)
     return reports.employee_sales_performance(ctx.sales, ctx.dims.employee)
 
 
-def monthly_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    ctx = JobContext(spark, source_dir)
+def monthly_category_sales(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    ctx = JobContext(spark, source_dir, published=published)
     return reports.monthly_category_sales(ctx.sales, ctx.dims.date, ctx.dims.category)
 
 
-def quarterly_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    ctx = JobContext(spark, source_dir)
+def quarterly_top_products(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    ctx = JobContext(spark, source_dir, published=published)
     return reports.quarterly_top_products(ctx.sales, ctx.dims.date, ctx.dims.product)
 
 
-def customer_sales_overview(spark: SparkSession, source_dir: str) -> DataFrame:
-    ctx = JobContext(spark, source_dir)
+def customer_sales_overview(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    ctx = JobContext(spark, source_dir, published=published)
     return reports.customer_sales_overview(ctx.sales, ctx.dims.customer)
 
 
-def monthly_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    ctx = JobContext(spark, source_dir)
+def monthly_sales_growth(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    ctx = JobContext(spark, source_dir, published=published)
     return reports.monthly_sales_growth(ctx.sales, ctx.dims.date)
 
 
-def category_sales_trend_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_sales_trend_fit(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Least-squares trend of each category's monthly net sales."""
-    ctx = JobContext(spark, source_dir)
+    ctx = JobContext(spark, source_dir, published=published)
     monthly = reports.monthly_category_sales(ctx.sales, ctx.dims.date, ctx.dims.category)
     return reports.sales_trend_fit(monthly)

@@ -98,6 +98,15 @@ class TableStore:
     # -- reading -------------------------------------------------------------
 
     def _current(self) -> dict[str, tuple[str, str, str]]:
+        """Newest published version of every table (read once per store object).
+
+        Versions this object publishes later are tracked separately and take
+        precedence, so the cached listing never hides this writer's own
+        changes; the store assumes a single writer per root.
+        """
+        cached = getattr(self, "_listing", None)
+        if cached is not None:
+            return cached
         manifest = (self.spark.read.schema(_MANIFEST_SCHEMA)
                     .option("recursiveFileLookup", "true")
                     .json(f"{self.root}/_manifest"))
@@ -105,13 +114,16 @@ class TableStore:
                   .agg(F.max_by(F.struct("path", "schema", "partition_by"), "version").alias("v"))
                   .select("table", "v.path", "v.schema", "v.partition_by"))
         # One row per table name: bounded by the number of tables in the store.
-        return {r["table"]: (r["path"], r["schema"], r["partition_by"]) for r in latest.collect()}
+        self._listing = {r["table"]: (r["path"], r["schema"], r["partition_by"])
+                         for r in latest.collect()}
+        return self._listing
 
     def tables(self) -> list[str]:
         try:
-            return sorted(self._current())
+            listed = set(self._current())
         except Exception:  # no manifest written yet
-            return []
+            listed = set()
+        return sorted(listed | set(getattr(self, "_published", {})))
 
     def exists(self, table: str) -> bool:
         return table in getattr(self, "_published", {}) or table in self.tables()

@@ -1,4 +1,4 @@
-"""An exactly-once folder sink for ``foreachBatch`` streams.
+"""An append-only, exactly-once folder sink (used by streams and quarantines).
 
 Structured Streaming may run a micro-batch again after a failure (the batch
 id and its input are the same).  ``BatchLedger`` makes such replays harmless
@@ -37,6 +37,14 @@ class BatchLedger:
         empty.write.mode("append").parquet(f"{self.path}/_ledger")
         return self
 
+    def ensure(self) -> "BatchLedger":
+        """Create the ledger unless it exists already."""
+        try:
+            self.committed()
+        except Exception:  # no ledger folder yet
+            self.create()
+        return self
+
     def committed(self) -> dict[int, tuple[str, int]]:
         """One recorded attempt per batch: {batch_id: (attempt, rows)}.
 
