@@ -32,9 +32,14 @@ class BatchLedger:
         return (self.spark.read.schema(_LEDGER).option("recursiveFileLookup", "true")
                 .parquet(f"{self.path}/_ledger"))
 
+    def _stored(self) -> T.StructType:
+        return T.StructType(list(self.schema.fields) + [
+            T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+
     def create(self) -> "BatchLedger":
-        empty = self.spark.createDataFrame([], _LEDGER)
-        empty.write.mode("append").parquet(f"{self.path}/_ledger")
+        self.spark.createDataFrame([], _LEDGER).write.mode("append").parquet(f"{self.path}/_ledger")
+        (self.spark.createDataFrame([], self._stored()).write.mode("append")
+         .partitionBy("batch_id", "attempt").parquet(f"{self.path}/data"))
         return self
 
     def ensure(self) -> "BatchLedger":
@@ -45,17 +50,20 @@ class BatchLedger:
             self.create()
         return self
 
-    def committed(self) -> dict[int, tuple[str, int]]:
-        """One recorded attempt per batch: {batch_id: (attempt, rows)}.
+    def _chosen(self) -> DataFrame:
+        """One recorded attempt per batch (the smallest attempt id), as a DataFrame."""
+        return (self._ledger().groupBy("batch_id")
+                .agg(F.min_by(F.struct("attempt", "rows"), "attempt").alias("a"))
+                .select("batch_id", "a.attempt", "a.rows"))
 
-        One row per micro-batch, bounded by the number of batches run.
-        """
-        rows = (self._ledger().groupBy("batch_id")
-                .agg(F.min_by(F.struct("attempt", "rows"), "attempt").alias("a")).collect())
-        return {r["batch_id"]: (r["a"]["attempt"], r["a"]["rows"]) for r in rows}
+    def committed(self) -> int:
+        """Number of committed batches."""
+        return self._chosen().count()
 
     def rows_before(self, batch_id: int) -> int:
-        return sum(n for b, (_, n) in self.committed().items() if b < batch_id)
+        """Rows written by the committed batches before ``batch_id``."""
+        total = self._chosen().where(F.col("batch_id") < batch_id).agg(F.sum("rows")).first()[0]
+        return int(total or 0)
 
     def write(self, batch_id: int, df: DataFrame) -> None:
         attempt = uuid.uuid4().hex
@@ -67,9 +75,12 @@ class BatchLedger:
             f"{self.path}/_ledger/batch_id={batch_id}-{attempt}")
 
     def read(self) -> DataFrame:
-        """All committed rows, each batch once."""
-        done = self.committed()
-        if not done:
-            return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.path}/data/batch_id={b}/attempt={a}" for b, (a, _) in sorted(done.items())]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        """All committed rows, each batch once.
+
+        The data folder is read with its ``batch_id``/``attempt`` folder
+        columns and semi-joined with the chosen attempts, so the ledger never
+        passes through the driver however many batches it holds.
+        """
+        data = self.spark.read.schema(self._stored()).parquet(f"{self.path}/data")
+        chosen = self._chosen().select("batch_id", "attempt")
+        return data.join(chosen, ["batch_id", "attempt"], "left_semi").select(*self.schema.names)
