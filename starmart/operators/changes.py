@@ -28,8 +28,31 @@ def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     return df.where(~F.coalesce(predicate, F.lit(False)))
 
 
-def insert_rows(df: DataFrame, rows: DataFrame) -> DataFrame:
-    """Append ``rows`` by column name, casting to the table's types; missing columns are NULL."""
-    cols = [(F.col(c) if c in rows.columns else F.lit(None)).cast(df.schema[c].dataType).alias(c)
-            for c in df.columns]
+def insert_rows(df: DataFrame, rows: DataFrame, defaults: dict[str, Column] | None = None) -> DataFrame:
+    """Append ``rows`` by column name, casting to the table's types.
+
+    Columns ``rows`` lacks take their entry in ``defaults``, else NULL.
+    """
+    defaults = defaults or {}
+    cols = [(F.col(c) if c in rows.columns else defaults.get(c, F.lit(None)))
+            .cast(df.schema[c].dataType).alias(c) for c in df.columns]
     return df.unionByName(rows.select(*cols))
+
+
+def alter_table(df: DataFrame, add: dict[str, Column] | None = None,
+                key: list[str] | None = None) -> DataFrame:
+    """Add columns filled with their defaults and, optionally, check a new key.
+
+    ``add`` maps new column names to default expressions (typed literals).
+    With ``key``, a repeated or NULL key value raises ``ConstraintViolation``,
+    as replacing a primary key would.
+    """
+    from starmart.operators.quality import ConstraintViolation
+
+    out = df.withColumns(add or {})
+    if key:
+        nulls = out.where(" OR ".join(f"`{k}` IS NULL" for k in key)).limit(1).count()
+        repeated = out.groupBy(*key).count().where(F.col("count") > 1).limit(1).count()
+        if nulls or repeated:
+            raise ConstraintViolation(f"new key {key} is NULL or repeated")
+    return out

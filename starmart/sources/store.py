@@ -39,6 +39,11 @@ def new_version() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def _paths(path: str) -> list[str]:
+    """A version's folders: one path, or a JSON list of them after appends."""
+    return json.loads(path) if path.startswith("[") else [path]
+
+
 @dataclass(frozen=True)
 class StagedTable:
     """Data written to a version folder but not yet visible to readers."""
@@ -89,6 +94,35 @@ class TableStore:
         self._published = {**getattr(self, "_published", {}), **{s.table: s for s in staged}}
         return version
 
+    def create_table(self, table: str, schema: T.StructType) -> DataFrame:
+        """Create ``table`` empty with ``schema``; an existing table is left as it is."""
+        if not self.exists(table):
+            self.write(table, self.spark.createDataFrame([], schema))
+        return self.read(table)
+
+    def append(self, table: str, df: DataFrame) -> DataFrame:
+        """Add rows to ``table`` without rewriting it.
+
+        The new rows go to a new folder, and the new version of the table is
+        the old version's folders plus that one; the columns are matched by
+        name and cast to the table's types.
+        """
+        current = self._current_entry(table)
+        old_paths, schema_json = current
+        struct = T.StructType.fromJson(json.loads(schema_json))
+        rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in struct.fields])
+        added = self.stage(table, rows)
+        merged = StagedTable(table, json.dumps(old_paths + [added.path]), added.version, schema_json)
+        self.publish([merged])
+        return self.read(table)
+
+    def _current_entry(self, table: str) -> tuple[list[str], str]:
+        mine = getattr(self, "_published", {}).get(table)
+        if mine is not None:
+            return _paths(mine.path), mine.schema
+        path, schema, _ = self._current()[table]
+        return _paths(path), schema
+
     def write(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write and publish one table, returning it as read back."""
         staged = self.stage(table, df, partition_by)
@@ -141,7 +175,7 @@ class TableStore:
         reader = self.spark.read.schema(struct)
         if json.loads(partition_by or "[]"):
             reader = reader.option("basePath", path)
-        return reader.parquet(path).select(*struct.names)
+        return reader.parquet(*_paths(path)).select(*struct.names)
 
     def read_staged(self, staged: StagedTable) -> DataFrame:
         """Read a written but unpublished version, for checks before publishing."""
@@ -149,4 +183,4 @@ class TableStore:
         reader = self.spark.read.schema(struct)
         if staged.partition_by:
             reader = reader.option("basePath", staged.path)
-        return reader.parquet(staged.path).select(*struct.names)
+        return reader.parquet(*_paths(staged.path)).select(*struct.names)

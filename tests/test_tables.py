@@ -115,3 +115,24 @@ def test_federation_round_trip_on_embedded_database(spark):
     assert got == [(1, "Ada", 30, "ada@example.com"), (2, "Ben", 40, None), (4, "Ada", 30, "ada@example.com")]
     filtered = federation.scan(spark, remote).where(F.col("age") == 40).collect()
     assert [r["name"] for r in filtered] == ["Ben"]
+
+
+def test_store_create_append_and_alter(spark):
+    from pyspark.sql import types as T
+
+    from starmart.operators.changes import alter_table, insert_rows
+
+    store = TableStore(spark, fresh("store"))
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    assert store.create_table("people", schema).count() == 0
+    # Invented names for the test.
+    store.append("people", spark.createDataFrame([(1, "Ada")], "id int, name string"))
+    store.append("people", spark.createDataFrame([("Ben", 2)], "name string, id long"))
+    assert store.create_table("people", schema).count() == 2
+    again = TableStore(spark, store.root).read("people")
+    assert sorted(tuple(r) for r in again.collect()) == [(1, "Ada"), (2, "Ben")]
+    wider = alter_table(again, {"active": F.lit(True)}, key=["id"])
+    assert wider.columns == ["id", "name", "active"] and wider.where("active").count() == 2
+    with pytest.raises(ConstraintViolation):
+        alter_table(insert_rows(again, spark.createDataFrame([(2, "Cy")], "id long, name string")),
+                    key=["id"])
