@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from starmart.operators import history as H
@@ -12,7 +12,9 @@ from starmart.operators.keys import assign_keys
 from starmart.schemas import DIM_EMPLOYEE
 from tests.test_history import CHANGE
 
-SLOW = settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+# Each example runs Spark jobs, so examples are few and failures are reported unshrunk.
+SLOW = settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck),
+                phases=[Phase.explicit, Phase.reuse, Phase.generate])
 
 rows_strategy = st.lists(st.tuples(st.integers(0, 5), st.integers(0, 3), st.one_of(st.none(), st.integers(0, 2))),
                          min_size=1, max_size=40)
@@ -50,8 +52,9 @@ def test_batch_equals_one_change_at_a_time(spark, feed):
         step = H.apply_changes(step, spark.createDataFrame([change], CHANGE))
 
     def shape(df):
-        return sorted((r["title"], r["address"], r["city"], r["startdate"], r["enddate"], r["iscurrent"])
-                      for r in df.collect())
+        rows = [(r["title"], r["address"], r["city"], r["startdate"], r["enddate"], r["iscurrent"])
+                for r in df.collect()]
+        return sorted(rows, key=lambda row: tuple((v is None, str(v)) for v in row))
 
     assert shape(batch) == shape(step)
     rows = batch.collect()
