@@ -12,7 +12,8 @@ cluster:
    sampled, and the order inside each partition, and cuts the lineage so a
    lost executor re-reads the checkpoint instead of re-sampling.
 3. Count rows per partition (one small row per partition), turn the counts
-   into starting offsets, and number each row as offset + position.
+   into starting offsets, broadcast them, and number each row as offset +
+   position.
 
 Identical rows get consecutive keys in no particular order among themselves;
 the key of every distinct row value does not depend on how the input was
@@ -21,7 +22,7 @@ split or ordered.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
@@ -43,6 +44,13 @@ def assign_keys(df: DataFrame, key: str, order_by: list[str | Column], start: in
     ``next_key_start``).  The session must have a checkpoint folder
     (``spark.checkpoint.dir``).
     """
+    return assign_keys_counted(df, key, order_by, start, num_partitions)[0]
+
+
+def assign_keys_counted(df: DataFrame, key: str, order_by: list[str | Column], start: int = 1,
+                        num_partitions: int | None = None) -> tuple[DataFrame, int]:
+    """``assign_keys`` that also returns the number of rows numbered."""
+    spark = df.sparkSession
     sort_cols = _sort_columns(order_by) + [F.col("_sk_tie").asc()]
     tied = df.withColumn("_sk_tie", F.monotonically_increasing_id())
     if num_partitions:
@@ -56,15 +64,19 @@ def assign_keys(df: DataFrame, key: str, order_by: list[str | Column], start: in
                   .withColumn("_sk_mid", F.monotonically_increasing_id())
                   .withColumn("_sk_part", F.shiftright("_sk_mid", _POSITION_BITS))
                   .withColumn("_sk_pos", F.col("_sk_mid").bitwiseAND(F.lit(mask))))
-    # One row per partition; the window below runs over these counts only.
-    counts = positioned.groupBy("_sk_part").agg(F.count(F.lit(1)).alias("_sk_n"))
-    before = Window.orderBy("_sk_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_sk_part", F.coalesce(F.sum("_sk_n").over(before), F.lit(0)).alias("_sk_offset"))
-    keyed = positioned.join(F.broadcast(offsets), "_sk_part")
+    # One row per partition (bounded by the partition count, like the sizes
+    # zipWithIndex gathers): turned into starting offsets on the driver.
+    sizes = sorted((r[0], r[1]) for r in
+                   positioned.groupBy("_sk_part").agg(F.count(F.lit(1))).collect())
+    offsets, total = [], 0
+    for part, size in sizes:
+        offsets.append((part, total))
+        total += size
+    table = spark.createDataFrame(offsets or [(0, 0)], "_sk_part long, _sk_offset long")
+    keyed = positioned.join(F.broadcast(table), "_sk_part")
     keyed = keyed.withColumn(
         key, (F.lit(int(start)) + F.col("_sk_offset") + F.col("_sk_pos")).cast("bigint"))
-    return keyed.drop("_sk_tie", "_sk_mid", "_sk_part", "_sk_pos", "_sk_offset")
+    return keyed.drop("_sk_tie", "_sk_mid", "_sk_part", "_sk_pos", "_sk_offset"), total
 
 
 def next_key_start(existing: DataFrame | None, key: str) -> int:

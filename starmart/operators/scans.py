@@ -24,7 +24,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import assign_keys
+from starmart.operators.keys import assign_keys_counted
 
 MIN_BLOCK = 1 << 16
 MAX_BLOCKS = 1 << 14
@@ -37,9 +37,8 @@ def block_size(n: int) -> int:
 
 def number_rows(df: DataFrame, order: list[str | Column], column: str = "_g") -> tuple[DataFrame, int]:
     """Add a dense 0-based row number in ``order``; returns the frame and its block size."""
-    numbered = assign_keys(df, column, order, start=0)
-    top = numbered.agg(F.max(column)).first()[0]
-    return numbered, block_size(0 if top is None else top + 1)
+    numbered, n = assign_keys_counted(df, column, order, start=0)
+    return numbered, block_size(n)
 
 
 def previous_row(df: DataFrame, g: str, block: int, columns: list[str], prefix: str = "prev_") -> DataFrame:
