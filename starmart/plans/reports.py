@@ -50,13 +50,13 @@ def top_products_by_transactions(fact: DataFrame, dimproduct: DataFrame, dimcate
 
 
 def customer_activity_ranking(fact: DataFrame, dimcustomer: DataFrame, dimproduct: DataFrame,
-                              dimcategory: DataFrame, n: int = 5) -> DataFrame:
+                              dimcategory: DataFrame, n: int = 5, descending: bool = False) -> DataFrame:
     """The least active customers by sales rows then amount, with categories bought.
 
     Sorted ascending, as the warehouse's original report does: these are the
-    bottom customers.  Category names are collected as a set per group (a
-    partial aggregate, at most one entry per category) and joined in code-point
-    order.
+    bottom customers; ``descending=True`` gives the most active instead.
+    Category names are collected as a set per group (a partial aggregate, at
+    most one entry per category) and joined in code-point order.
     """
     rows = _product_category(fact, dimproduct, dimcategory)
     c = dimcustomer.select("customerid", "contactname", "region", "country")
@@ -68,7 +68,8 @@ def customer_activity_ranking(fact: DataFrame, dimcustomer: DataFrame, dimproduc
         F.array_join(F.array_sort(F.collect_set("categoryname")), ", ").alias("productcategories"))
     agg = agg.withColumn("productcategories",
                          F.when(F.col("productcategories") != "", F.col("productcategories")))
-    return agg.orderBy(_asc("numberoftransactions"), _asc("purchaseamount"),
+    direction = _desc if descending else _asc
+    return agg.orderBy(direction("numberoftransactions"), direction("purchaseamount"),
                        *[_asc(k) for k in keys]).limit(n)
 
 
@@ -82,15 +83,21 @@ def first_week_sales(fact: DataFrame, dimdate: DataFrame) -> DataFrame:
 
 
 def weekly_category_sales(fact: DataFrame, dimdate: DataFrame, dimproduct: DataFrame,
-                          dimcategory: DataFrame) -> DataFrame:
+                          dimcategory: DataFrame, year: int | None = None) -> DataFrame:
     """Per category, ISO week and month (years pooled), beside the month's total.
 
+    ``year`` keeps one calendar year only (the filter reaches the date
+    dimension before the join).
+
     The month total is a window over the aggregate (at most 12 x 53 x
     categories rows), never over the fact.
     """
     rows = _product_category(fact, dimproduct, dimcategory)
-    d = dimdate.select("dateid", F.weekofyear("date").alias("week"), F.month("date").alias("month"))
-    agg = rows.join(d, "dateid").groupBy("categoryid", "categoryname", "week", "month").agg(
+    d = dimdate.select("dateid", F.weekofyear("date").alias("week"), F.month("date").alias("month"),
+                       F.year("date").alias("_year"))
+    if year is not None:
+        d = d.where(F.col("_year") == year)
+    agg = rows.join(d.drop("_year"), "dateid").groupBy("categoryid", "categoryname", "week", "month").agg(
         F.sum("quantitysold").cast("bigint").alias("weeklyquantitysold"),
         F.sum("totalamount").cast(TOTAL).alias("weeklytotalamount"))
     monthly = F.sum("weeklytotalamount").over(Window.partitionBy("month")).cast(TOTAL)
@@ -172,12 +179,28 @@ def supplier_product_costs(staging_order_details: DataFrame, staging_products: D
 
 
 def supplier_top_products(staging_order_details: DataFrame, staging_products: DataFrame,
-                          dimsupplier: DataFrame, n: int = 5) -> DataFrame:
-    """The first rows of the supplier-product spending list (not n per supplier)."""
+                          dimsupplier: DataFrame, n: int = 5, per_supplier: bool = False) -> DataFrame:
+    """The first rows of the supplier-product spending list (not n per supplier).
+
+    ``per_supplier=True`` keeps the top ``n`` products of every supplier name
+    instead (ties at the cut kept), ranked over the aggregated rows.
+    """
     rows = _supplier_product_lines(staging_order_details, staging_products, dimsupplier)
-    return (rows.groupBy("companyname", "productname")
-            .agg(F.sum(gross_amount(F.col("qty"), F.col("unitprice"))).cast(TOTAL).alias("totalspend"))
-            .orderBy(_asc("companyname"), _desc("totalspend"), _asc("productname")).limit(n))
+    agg = (rows.groupBy("companyname", "productname")
+           .agg(F.sum(gross_amount(F.col("qty"), F.col("unitprice"))).cast(TOTAL).alias("totalspend")))
+    if per_supplier:
+        return _top_per_group(agg, ["companyname"], "totalspend", n)
+    return agg.orderBy(_asc("companyname"), _desc("totalspend"), _asc("productname")).limit(n)
+
+
+def _top_per_group(agg: DataFrame, groups: list[str], measure: str, n: int) -> DataFrame:
+    """Rows ranking in the top ``n`` of their group by ``measure`` (ties kept).
+
+    The rank window runs over aggregated rows, and Spark applies the rank
+    limit on each task before the shuffle (``WindowGroupLimit``).
+    """
+    rank = F.rank().over(Window.partitionBy(*groups).orderBy(_desc(measure)))
+    return agg.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
 
 
 def top_selling_products(factproductsales: DataFrame, dimproduct: DataFrame, n: int = 5) -> DataFrame:
@@ -250,14 +273,19 @@ def monthly_category_sales(fact: DataFrame, dimdate: DataFrame, dimcategory: Dat
 
 
 def quarterly_top_products(fact: DataFrame, dimdate: DataFrame, dimproduct: DataFrame,
-                           n: int = 5) -> DataFrame:
-    """First rows of quantity per quarter, year and product name: the earliest quarter's best."""
+                           n: int = 5, per_quarter: bool = False) -> DataFrame:
+    """First rows of quantity per quarter, year and product name: the earliest quarter's best.
+
+    ``per_quarter=True`` keeps the top ``n`` product names of every quarter.
+    """
     d = dimdate.select("dateid", "quarter", "year")
     p = dimproduct.select("productid", "productname")
-    return (fact.join(d, "dateid").join(p, "productid")
-            .groupBy("quarter", "year", "productname")
-            .agg(F.sum("quantitysold").cast("bigint").alias("totalquantitysold"))
-            .orderBy(_asc("year"), _asc("quarter"), _desc("totalquantitysold"), _asc("productname"))
+    agg = (fact.join(d, "dateid").join(p, "productid")
+           .groupBy("quarter", "year", "productname")
+           .agg(F.sum("quantitysold").cast("bigint").alias("totalquantitysold")))
+    if per_quarter:
+        return _top_per_group(agg, ["year", "quarter"], "totalquantitysold", n)
+    return (agg.orderBy(_asc("year"), _asc("quarter"), _desc("totalquantitysold"), _asc("productname"))
             .limit(n))
 
 

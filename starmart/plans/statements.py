@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def statement_stats(log: DataFrame) -> DataFrame:
-    """One row per exact query text: calls and total planning time (NULLs ignored)."""
+def statement_stats(log: DataFrame, time_column: str = "plan_time_ms") -> DataFrame:
+    """One row per exact query text: calls and total planning time (NULLs ignored).
+
+    ``time_column="exec_time_ms"`` totals execution time instead (the column
+    keeps the name ``total_plan_time`` so the reports read it the same way).
+    """
     return log.groupBy("query").agg(
         F.count(F.lit(1)).alias("calls"),
-        F.sum("plan_time_ms").cast("double").alias("total_plan_time"))
+        F.sum(time_column).cast("double").alias("total_plan_time"))
 
 
 def most_frequent_statements(stats: DataFrame) -> DataFrame:

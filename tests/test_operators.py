@@ -157,3 +157,26 @@ def test_month_helpers():
     assert drop[0] == date(2023, 1, 1) and drop[-1] == date(2022, 2, 1)
     assert keep[0] == date(2024, 2, 1) and keep[-1] == date(2023, 3, 1)
     assert list(itertools.islice(keep, 2)) == [date(2024, 2, 1), date(2024, 1, 1)]
+
+
+def test_report_options(spark):
+    lines = spark.createDataFrame(
+        [(1, 1, Decimal("10.00"), 1), (2, 2, Decimal("5.00"), 1), (3, 3, Decimal("7.00"), 1),
+         (4, 4, Decimal("1.00"), 1)], "productid long, orderid long, unitprice decimal(10,2), qty short")
+    products = spark.createDataFrame([(1, "p1", 1), (2, "p2", 1), (3, "p3", 2), (4, "p4", 2)],
+                                     "productid long, productname string, supplierid long")
+    suppliers = spark.createDataFrame([(1, "A"), (2, "B")], "supplierid long, companyname string")
+    per = sorted(tuple(r) for r in reports.supplier_top_products(lines, products, suppliers, n=1,
+                                                                  per_supplier=True).collect())
+    assert per == [("A", "p1", Decimal("10.00")), ("B", "p3", Decimal("7.00"))]
+    overall = [tuple(r) for r in reports.supplier_top_products(lines, products, suppliers, n=1).collect()]
+    assert overall == [("A", "p1", Decimal("10.00"))]
+
+
+def test_region_and_month_filters_and_full_retention(spark):
+    sales = spark.createDataFrame(
+        [(1, 1, Decimal("5.00"), date(2023, 1, 2)), (2, 1, Decimal("9.00"), date(2023, 2, 2)),
+         (1, 2, Decimal("3.00"), date(2023, 1, 5))],
+        "region_id int, salesperson_id int, sale_amount decimal(18,2), sale_date date")
+    assert [r["region_id"] for r in P.top_salespeople_by_region(sales, region=2).collect()] == [2]
+    assert [tuple(r) for r in P.month_sale_counts(sales, month=1).collect()] == [(1, 2)]

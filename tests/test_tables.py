@@ -136,3 +136,12 @@ def test_store_create_append_and_alter(spark):
     with pytest.raises(ConstraintViolation):
         alter_table(insert_rows(again, spark.createDataFrame([(2, "Cy")], "id long, name string")),
                     key=["id"])
+
+
+def test_drop_all_older_option(spark):
+    table = table_of_2023(spark)
+    table.append(sales(spark, [(1, 1, 1, 1, Decimal("1.00"), date(2023, 3, 15))]))
+    steps = P.drop_expired(table, date(2026, 1, 15), drop_all_older=True)
+    assert [a for _, _, a in steps[:12]] == ["not found"] * 12
+    assert [n for _, n, _ in steps[12:]] == [f"sales_data_2023_{m:02d}" for m in range(12, 0, -1)]
+    assert table.read().count() == 0 and not table.declared_months()
