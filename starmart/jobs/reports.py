@@ -135,3 +135,9 @@ def category_sales_trend_fit(spark: SparkSession, source_dir: str, published: bo
     ctx = JobContext(spark, source_dir, published=published)
     monthly = reports.monthly_category_sales(ctx.sales, ctx.dims.date, ctx.dims.category)
     return reports.sales_trend_fit(monthly)
+
+
+def shipper_delivery_performance(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
+    """Orders, late shipments and mean delay per shipper."""
+    ctx = JobContext(spark, source_dir, published=published)
+    return reports.shipper_delivery_performance(ctx.staging["staging_orders"], ctx.dims.shipper)

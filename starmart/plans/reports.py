@@ -333,3 +333,25 @@ def sales_trend_fit(monthly: DataFrame, base_year: int = 2021) -> DataFrame:
     slope = F.when((F.col("months") > 1) & (F.col("vx") > 0), F.col("cxy") / F.col("vx"))
     return sums.select("categoryname", "months", slope.alias("slope"),
                        (F.col("my") - slope * F.col("mx")).alias("intercept"))
+
+
+def shipper_delivery_performance(staging_orders: DataFrame, dimshipper: DataFrame) -> DataFrame:
+    """Per shipper: orders, shipped, shipped after the required date, unshipped, mean delay.
+
+    Orders join the shipper dimension on shipperid (orders naming no known
+    shipper drop out).  An order is late when its shipped timestamp is after
+    its required timestamp; ``avg_delay_days`` is the mean of whole days late
+    over late orders.  One grouped aggregate, partial before the shuffle.
+    """
+    s = dimshipper.select("shipperid", "companyname")
+    o = staging_orders.select("shipperid", "requireddate", "shippeddate")
+    late = F.col("shippeddate").isNotNull() & F.col("requireddate").isNotNull() & \
+        (F.col("shippeddate") > F.col("requireddate"))
+    delay = F.datediff(F.to_date("shippeddate"), F.to_date("requireddate"))
+    return (o.join(s, "shipperid").groupBy("shipperid", "companyname")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count("shippeddate").alias("shipped"),
+                 F.count_if(late).alias("late"),
+                 F.count_if(F.col("shippeddate").isNull()).alias("unshipped"),
+                 F.avg(F.when(late, delay)).cast("double").alias("avg_delay_days"))
+            .orderBy(_desc("late"), _asc("shipperid")))
