@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,12 +30,20 @@ def words_of(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), F.lit(0))
 
 
-def rolling_hashes(words: Column, size: Column | int, width: int) -> Column:
-    """One 64-bit hash for each run of ``width`` consecutive words, in order.
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, also where ``use`` reads it for every element.
 
-    ``size`` is the number of words.  With fewer than ``width`` words the array is empty.
+    A plain column reference does not promise that: pushing a filter down can replace it by its formula.
     """
-    last = size - width + 1
-    return F.when(last > 0, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))),
-                                        lambda i: F.xxhash64(F.slice(words, i, width)))) \
-        .otherwise(F.array().cast("array<bigint>"))
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def rolling_hashes(words: Column, width: int) -> Column:
+    """One 64-bit hash for each run of ``width`` consecutive words, in order; empty for fewer words."""
+    def hashes(words: Column) -> Column:
+        last = F.size(words) - width + 1
+        return F.when(last > 0, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))),
+                                            lambda i: F.xxhash64(F.slice(words, i, width)))) \
+            .otherwise(F.array().cast("array<bigint>"))
+
+    return bind(words, hashes)

@@ -31,7 +31,7 @@ def _with_prints(texts: DataFrame, windows: list[int]) -> DataFrame:
     Columns are added step by step: Spark then works each array out once a text, not once an element.
     """
     n = F.size("words")
-    texts = texts.withColumns({f"grams{w}": rolling_hashes(F.col("words"), n, _gram(w)) for w in windows})
+    texts = texts.withColumns({f"grams{w}": rolling_hashes(F.col("words"), _gram(w)) for w in windows})
     texts = texts.withColumns({f"least{w}": _least(F.col(f"grams{w}"), n - w + 1, w - _gram(w) + 1)
                                for w in windows})
     texts = texts.withColumns({f"turns{w}": _turns(F.col(f"least{w}")) for w in windows})

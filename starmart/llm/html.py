@@ -239,6 +239,8 @@ def learn_weights(pages: DataFrame, text_column: str = "html") -> np.ndarray:
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(*_features(b), float(b.told > 0)) for page in batch["html"] for b in cut_blocks(page) if b.told]
+            if not rows:
+                continue
             counted = pd.DataFrame(np.round(np.array(rows).reshape(-1, 8), 2)).value_counts().reset_index()
             yield pd.DataFrame({"features": counted.iloc[:, :7].to_numpy().tolist(), "content": counted.iloc[:, 7],
                                 "n": counted.iloc[:, 8].astype("int64")})

@@ -55,7 +55,7 @@ def template_grams(spark: SparkSession, templates: tuple[Template, ...]) -> Data
             .withColumn("words", words)
             .withColumn("n_grams", F.size("words") - GRAM + 1)
             .select("template", "label", "whole", "n_grams",
-                    F.posexplode(rolling_hashes(F.col("words"), F.size("words"), GRAM)).alias("place", "gram")))
+                    F.posexplode(rolling_hashes(F.col("words"), GRAM)).alias("place", "gram")))
 
 
 def license_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -73,7 +73,7 @@ def license_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"),
                         words_of(lower_ascii(F.col(text_column)), PLAIN_WORD).alias("words"))
     hashed = texts.select("row", "doc_id", F.size("words").alias("n_words"),
-                          rolling_hashes(F.col("words"), F.size("words"), GRAM).alias("grams"))
+                          rolling_hashes(F.col("words"), GRAM).alias("grams"))
     # Place -1 holds no hash: that row carries the summary of texts without hits.
     runs = F.concat(F.array(F.lit(None).cast("bigint")), F.col("grams"))
     hits = (hashed.select("row", "doc_id", "n_words", F.posexplode(runs).alias("next", "gram"))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.columns import SPACED_WORD, rolling_hashes, words_of
+from starmart.llm.columns import SPACED_WORD, bind, rolling_hashes, words_of
 
 SYMBOL = r"[#*$%&|<>]"
 #: Very common words of English, German, French and Spanish.
@@ -59,14 +59,14 @@ def measures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
                       F.filter(F.split(text, "\n"), lambda x: x.rlike(SPACED_WORD)).alias("lines"),
                       F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"))
     hashed = cut.select("*", F.sort_array(F.transform(
-        rolling_hashes(F.col("words"), F.size("words"), 3),
+        rolling_hashes(F.col("words"), 3),
         lambda run, at: F.struct(run.alias("run"), at.alias("at")))).alias("runs"))
     counted = hashed.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        _repeat_words(F.col("runs")).cast("long").alias("n_repeat_words"),
+        bind(F.col("runs"), _repeat_words).cast("long").alias("n_repeat_words"),
         F.size(F.filter("words", lambda w: F.lower(w).isin(*STOP_WORDS))).alias("n_stop_words"))
     words = F.nullif(F.col("n_words"), F.lit(0))
     return counted.select(
