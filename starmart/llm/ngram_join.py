@@ -27,7 +27,7 @@ from starmart.llm.words import mix, row_slices, word_hashes
 #: Fragments beyond the differences that similar sets can have.
 SPARE = 2
 #: Ranges of the n-gram order in which overlaps are counted apart.
-PARTS = 4
+PARTS = 8
 #: Bits of the map of candidate sets that every task gets (2 MB); it only saves work.
 MAP_BITS = 24
 
@@ -132,7 +132,7 @@ def _candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _parts(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The n-grams of the wanted sets by part of the order: ``set``, ``size``, ``part``, ``grams``."""
+    """The n-grams of the wanted sets by part of the order: ``set``, ``size`` and ``parts``."""
     bit = F.shiftrightunsigned(F.col("set"), 64 - MAP_BITS)
     # The map has a fixed size.  When many sets are wanted it lets more through; the joins stay exact.
     marks = (wanted.select(F.shiftright(bit, 6).alias("word"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(set, {64 - MAP_BITS}) & 63 as int))").alias("bits"))
@@ -149,30 +149,31 @@ def _parts(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                 place = (key % (1 << 64)) >> (64 - MAP_BITS)
                 if int(chosen[place >> 6]) >> (place & 63) & 1:
                     seen.add(key)
-                    ends = np.searchsorted(grams, np.arange(1, PARTS, dtype=np.uint64) << np.uint64(62))
-                    rows += [(key, len(grams), part, some.astype(np.int64))
-                             for part, some in enumerate(np.split(grams, ends))]
-            columns = list(zip(*rows, strict=True)) or [()] * 4
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                             ["set", "size", "part", "grams"])
+                    edges = np.arange(1, PARTS, dtype=np.uint64) * np.uint64((1 << 64) // PARTS)
+                    rows.append((key, len(grams), np.split(grams.astype(np.int64), np.searchsorted(grams, edges))))
+            columns = list(zip(*rows, strict=True)) or [()] * 3
+            kinds = [pa.int64(), pa.int64(), pa.list_(pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([pa.array([[list(p) for p in x] for x in c] if k == kinds[2] else c, k)
+                                              for c, k in zip(columns, kinds, strict=True)], ["set", "size", "parts"])
 
-    return docs.select("text").mapInArrow(cut, "set long, size long, part int, grams array<long>") \
-        .dropDuplicates(["set", "part"])
+    return docs.select("text").mapInArrow(cut, "set long, size long, parts array<array<long>>").dropDuplicates(["set"])
 
 
-def _overlaps(pairs: DataFrame, parts: DataFrame) -> DataFrame:
-    """Add ``size_a``, ``size_b`` and ``shared`` to pairs: overlaps are counted by part, then summed."""
-    shared = F.sum(F.size(F.array_intersect("grams_a", "grams_b")))
-    return _with_grams(pairs, parts).groupBy("a", "b", "size_a", "size_b").agg(shared.alias("shared"))
+def _overlaps(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Add ``size_a``, ``size_b``, ``shared`` and ``extra`` to pairs: overlaps are counted by part, then summed.
 
-
-def _with_grams(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    ``extra`` holds n-grams of ``b`` that ``a`` lacks.  Of these, two similar sets share so many that the
+    first ones in order are enough to find one in common: as many as a similar set may lack, and one.
+    """
     for side in ("a", "b"):
-        grams = parts.select(F.col("set").alias(side), F.col("size").alias(f"size_{side}"), "part",
-                             F.col("grams").alias(f"grams_{side}"))
-        pairs = pairs.join(grams, [side, "part"] if "part" in pairs.columns else side)
-    return pairs
+        pairs = pairs.join(parts.select(F.col("set").alias(side), F.col("size").alias(f"size_{side}"),
+                                        F.col("parts").alias(f"parts_{side}")), side)
+    overlaps = F.zip_with("parts_a", "parts_b", lambda a, b: F.size(F.array_intersect(a, b)).cast("long"))
+    extra = F.flatten(F.zip_with("parts_a", "parts_b", lambda a, b: F.array_except(b, a)))
+    enough = (F.floor(F.col("size_b") * (100 - percent) / 100) + 1).cast("int")
+    return pairs.select("a", "b", "size_a", "size_b",
+                        F.aggregate(overlaps, F.lit(0).cast("long"), lambda total, n: total + n).alias("shared"),
+                        F.slice(extra, F.lit(1), enough).alias("extra"))
 
 
 def _similar(percent: int, shared: Column, both: Column) -> Column:
@@ -232,7 +233,7 @@ def _open_pairs(company: DataFrame, roots: DataFrame) -> DataFrame:
             .select(F.greatest("x", "set").alias("a"), F.least("x", "set").alias("b")))
 
 
-def _left_apart(compared: DataFrame, parts: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _left_apart(compared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """The pairs still to compare, after all sets of a fragment were compared with a typical set ``a``.
 
     Take two sets x and y, y not similar to ``a``.  If neither holds an n-gram that the other holds and
@@ -240,8 +241,7 @@ def _left_apart(compared: DataFrame, parts: DataFrame, roots: DataFrame, percent
     """
     apart = compared.where(~_similar(percent, F.col("shared"), F.col("size_a") + F.col("size_b")))
     around = compared.join(apart.select("a").distinct(), "a", "left_semi")
-    extra = (_with_grams(around.select("a", "b"), parts)
-             .select(F.col("b").alias("set"), "a", F.explode(F.array_except("grams_b", "grams_a")).alias("gram"))
+    extra = (around.select(F.col("b").alias("set"), "a", F.explode("extra").alias("gram"))
              .select(F.xxhash64("a", "gram").alias("key"), "set"))
     # The sizes that x may have for y to share enough with it: above by what y shares with ``a``.
     least = F.ceil(F.col("size_b") * percent / 100)
@@ -268,13 +268,13 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     rows = written(_rows(docs, words), "sets")
     shared = written(_candidates(docs, words, percent), "fragments")
     parts = written(_parts(docs, shared.select("set").distinct(), words), "parts")
-    compared = written(_overlaps(_typical_pairs(shared), parts), "compared")
+    compared = written(_overlaps(_typical_pairs(shared), parts, percent), "compared")
     enough = _similar(percent, F.col("shared"), F.col("size_a") + F.col("size_b"))
     links = compared.where(enough).select("a", "b")
     roots = connect(links)
-    more = written(_left_apart(compared, parts, roots, percent), "apart")
+    more = written(_left_apart(compared, roots, percent), "apart")
     if not more.isEmpty():
-        roots = connect(links.union(_overlaps(more, parts).where(enough).select("a", "b")))
+        roots = connect(links.union(_overlaps(more, parts, percent).where(enough).select("a", "b")))
     return (rows.join(roots, F.col("set") == F.col("node"), "left")
             .withColumn("group", F.coalesce("root", "set")).drop("set", "node", "root"))
 
