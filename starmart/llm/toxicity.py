@@ -22,6 +22,8 @@ SLOT_BITS = 18
 #: Labelled texts to learn from; more are thinned out evenly by a hash of their id.
 SAMPLE = 12_000
 STANDARD_ERRORS = 3.0
+#: The n-gram slots with the largest ratios that the regression weighs.
+FEATURES = 2_000
 SMOOTHING = 0.5
 PENALTY = 1e-3
 STEPS = 400
@@ -97,7 +99,7 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
 
     # One row a slot at most comes back.
     counts = (features(None).select("toxic", F.explode(F.concat("slots", F.array(F.lit(-1).cast("long")))).alias("slot"))
-              .groupBy("slot").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).toPandas())
+              .groupBy("slot").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).orderBy("slot").toPandas())
     everything = counts[counts["slot"] == -1]
     if everything.empty:
         return ToxicityModel(np.zeros(1 << SLOT_BITS), 0.0)
@@ -107,6 +109,7 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
     other = counts["n"].to_numpy() - counts["toxic"].to_numpy() + SMOOTHING
     ratio = np.log(toxic / (n_toxic + 2 * SMOOTHING)) - np.log(other / (n - n_toxic + 2 * SMOOTHING))
     ratio = np.sign(ratio) * np.maximum(np.abs(ratio) - STANDARD_ERRORS * np.sqrt(1 / toxic + 1 / other), 0)
+    ratio[np.argsort(-np.abs(ratio), kind="stable")[FEATURES:]] = 0
     ratios = np.zeros(1 << SLOT_BITS)
     ratios[counts["slot"].to_numpy()] = ratio
 
