@@ -21,7 +21,8 @@ def net_amount(qty: Column, unitprice: Column, discount: Column) -> Column:
 
 
 def gross_amount(qty: Column, unitprice: Column) -> Column:
-    return (qty.cast("decimal(5,0)") * unitprice).cast(MONEY)
+    """qty x unit price, as wide as the product can get: callers sum it."""
+    return qty.cast("decimal(5,0)") * unitprice
 
 
 def tax_amount(net: Column) -> Column:

@@ -17,9 +17,8 @@ SNAPSHOTS = "factsupplierpurchases"
 PRODUCT_SALES = "factproductsales"
 
 
-def _stage_snapshot(ctx: JobContext, as_of: date | None) -> StagedTable:
-    """Write the snapshot table with the rows of ``as_of`` replaced; fail on unknown suppliers."""
-    day = marts.load_date(as_of)
+def _stage_snapshot(ctx: JobContext, day: date) -> StagedTable:
+    """Write the snapshot table with the rows of ``day`` replaced; fail on unknown suppliers."""
     snapshot = marts.supplier_purchases_rows(ctx.staging["staging_order_details"],
                                              ctx.staging["staging_products"], day)
     bad = marts.unknown_suppliers(snapshot, ctx.staging["staging_suppliers"]).limit(1).count()
@@ -47,8 +46,8 @@ def _stage_product_sales(ctx: JobContext) -> StagedTable:
 def fact_supplier_purchases(spark: SparkSession, source_dir: str, as_of: date | None = None) -> DataFrame:
     """Write the supplier-purchase snapshot of ``as_of`` and return that snapshot's rows."""
     ctx = JobContext(spark, source_dir)
-    ctx.store.publish([_stage_snapshot(ctx, as_of)])
     day = marts.load_date(as_of)
+    ctx.store.publish([_stage_snapshot(ctx, day)])
     return ctx.store.read(SNAPSHOTS).where(F.col("purchasedate") == F.lit(day))
 
 
@@ -65,9 +64,8 @@ def data_mart_build(spark: SparkSession, source_dir: str, as_of: date | None = N
     Nothing is published unless both tables pass their checks.
     """
     ctx = JobContext(spark, source_dir)
-    staged = [_stage_snapshot(ctx, as_of), _stage_product_sales(ctx)]
-    ctx.store.publish(staged)
     day = marts.load_date(as_of)
+    ctx.store.publish([_stage_snapshot(ctx, day), _stage_product_sales(ctx)])
     snap = ctx.store.read(SNAPSHOTS).where(F.col("purchasedate") == F.lit(day))
     facts = ctx.store.read(PRODUCT_SALES)
     return (snap.agg(F.count(F.lit(1)).alias("record_count"))

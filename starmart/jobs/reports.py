@@ -16,6 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs.common import JobContext
+from starmart.jobs.marts import SNAPSHOTS, fact_supplier_purchases
 from starmart.plans import marts, reports
 
 
@@ -60,11 +61,12 @@ def category_quantity_ranking(spark: SparkSession, source_dir: str, published: b
 
 def supplier_spending(spark: SparkSession, source_dir: str, as_of: date | None = None,
                       published: bool = False) -> DataFrame:
-    """Spending per supplier name over the supplier-purchase snapshot of ``as_of``."""
+    """Spending per supplier name over all written snapshots; the first is written if there is none."""
     ctx = JobContext(spark, source_dir, published=published)
-    snapshot = marts.supplier_purchases_rows(ctx.staging["staging_order_details"],
-                                             ctx.staging["staging_products"], as_of)
-    return reports.supplier_spending(snapshot, ctx.dims.supplier)
+    if not ctx.store.exists(SNAPSHOTS):
+        fact_supplier_purchases(spark, source_dir, as_of)
+        ctx = JobContext(spark, source_dir, published=published)
+    return reports.supplier_spending(ctx.store.read(SNAPSHOTS), ctx.dims.supplier)
 
 
 def supplier_product_costs(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:

@@ -177,16 +177,17 @@ def version_at(history: DataFrame, facts: DataFrame, at: str) -> DataFrame:
     (entity, ``at``).
     """
     versions = history.select(
-        KEY, F.col("startdate").alias("_t"), F.lit(0).alias("_kind"),
+        KEY, F.col("startdate").alias("_t"), F.lit(0).alias("_kind"), F.col("enddate").alias("_end"),
         F.struct("startdate", "enddate", "title", "address").alias("_version"))
     measures = [c for c in facts.columns if c not in (KEY, at)]
-    events = facts.select(KEY, F.col(at).alias("_t"), F.lit(1).alias("_kind"),
+    events = facts.select(KEY, F.col(at).alias("_t"), F.lit(1).alias("_kind"), F.lit(None).cast(versions.schema["_end"].dataType).alias("_end"),
                           F.lit(None).cast(versions.schema["_version"].dataType).alias("_version"),
                           *measures)
-    merged = versions.select(KEY, "_t", "_kind", "_version", *[
+    merged = versions.select(KEY, "_t", "_kind", "_end", "_version", *[
         F.lit(None).cast(facts.schema[m].dataType).alias(m) for m in measures
     ]).unionByName(events)
-    merged, block = scans.number_rows(merged, [KEY, "_t", "_kind"])
+    # Of versions that start together, the one that lasts comes last and is taken.
+    merged, block = scans.number_rows(merged, [KEY, "_t", "_kind", "_end"])
     merged = scans.running_max(merged, "_g", block, {"_valid": F.when(
         F.col("_kind") == 0,
         F.struct(F.col("_g").alias("g"), F.col(KEY).alias("k"), F.col("_version").alias("v")))})

@@ -37,13 +37,23 @@ def _product_category(fact: DataFrame, dimproduct: DataFrame, dimcategory: DataF
                .withColumnRenamed("p_categoryid", "categoryid")
 
 
+def _summed(fact: DataFrame, keys: list[str], **measures: Column | str) -> DataFrame:
+    """Sum measures per key, with the number of rows as ``n``.
+
+    Done before joining on a key: each task first sums what it reads, so a best-selling product
+    reaches the join as a few rows.
+    """
+    return fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                   *[F.sum(value).alias(name) for name, value in measures.items()])
+
+
 def top_products_by_transactions(fact: DataFrame, dimproduct: DataFrame, dimcategory: DataFrame,
                                  n: int = 5) -> DataFrame:
     """Top product and category name pairs by sales rows, gross sales and tax."""
-    rows = _product_category(fact, dimproduct, dimcategory)
-    agg = rows.groupBy("productname", "categoryname").agg(
-        F.count(F.lit(1)).alias("numberoftransactions"),
-        F.sum(gross_amount(F.col("quantitysold"), F.col("unitprice"))).cast(TOTAL).alias("totalsales"),
+    summed = _summed(fact, ["productid"], taxamount="taxamount",
+                     gross=gross_amount(F.col("quantitysold"), F.col("unitprice")))
+    agg = _product_category(summed, dimproduct, dimcategory).groupBy("productname", "categoryname").agg(
+        F.sum("n").alias("numberoftransactions"), F.sum("gross").cast(TOTAL).alias("totalsales"),
         F.sum("taxamount").cast(TOTAL).alias("totaltax"))
     return agg.orderBy(_desc("numberoftransactions"), _desc("totalsales"), _desc("totaltax"),
                        _asc("productname"), _asc("categoryname")).limit(n)
@@ -66,8 +76,6 @@ def customer_activity_ranking(fact: DataFrame, dimcustomer: DataFrame, dimproduc
         F.count(F.lit(1)).alias("numberoftransactions"),
         F.sum("totalamount").cast(TOTAL).alias("purchaseamount"),
         F.array_join(F.array_sort(F.collect_set("categoryname")), ", ").alias("productcategories"))
-    agg = agg.withColumn("productcategories",
-                         F.when(F.col("productcategories") != "", F.col("productcategories")))
     direction = _desc if descending else _asc
     return agg.orderBy(direction("numberoftransactions"), direction("purchaseamount"),
                        *[_asc(k) for k in keys]).limit(n)
@@ -92,7 +100,8 @@ def weekly_category_sales(fact: DataFrame, dimdate: DataFrame, dimproduct: DataF
     The month total is a window over the aggregate (at most 12 x 53 x
     categories rows), never over the fact.
     """
-    rows = _product_category(fact, dimproduct, dimcategory)
+    summed = _summed(fact, ["productid", "dateid"], quantitysold="quantitysold", totalamount="totalamount")
+    rows = _product_category(summed, dimproduct, dimcategory)
     d = dimdate.select("dateid", F.weekofyear("date").alias("week"), F.month("date").alias("month"),
                        F.year("date").alias("_year"))
     if year is not None:
@@ -142,7 +151,7 @@ def median_sale_by_category_country(fact: DataFrame, dimproduct: DataFrame,
 
 def category_quantity_ranking(fact: DataFrame, dimproduct: DataFrame, dimcategory: DataFrame) -> DataFrame:
     """Categories by total quantity sold, largest first."""
-    rows = _product_category(fact, dimproduct, dimcategory)
+    rows = _product_category(_summed(fact, ["productid"], quantitysold="quantitysold"), dimproduct, dimcategory)
     return (rows.groupBy("categoryid", "categoryname")
             .agg(F.sum("quantitysold").cast("bigint").alias("totalquantitysold"))
             .orderBy(_desc("totalquantitysold"), _asc("categoryid"), _asc("categoryname")))
@@ -172,7 +181,7 @@ def supplier_product_costs(staging_order_details: DataFrame, staging_products: D
     """Per supplier and product name: mean line price, quantity and gross value."""
     rows = _supplier_product_lines(staging_order_details, staging_products, dimsupplier)
     return (rows.groupBy("companyname", "productname")
-            .agg(F.avg("unitprice").cast("double").alias("averageunitprice"),
+            .agg((F.sum("unitprice").cast("double") / F.count("unitprice")).alias("averageunitprice"),
                  F.sum("qty").cast("bigint").alias("totalquantitypurchased"),
                  F.sum(gross_amount(F.col("qty"), F.col("unitprice"))).cast(TOTAL).alias("totalspend"))
             .orderBy(_asc("companyname"), _desc("totalspend"), _asc("productname")))
@@ -206,7 +215,8 @@ def _top_per_group(agg: DataFrame, groups: list[str], measure: str, n: int) -> D
 def top_selling_products(factproductsales: DataFrame, dimproduct: DataFrame, n: int = 5) -> DataFrame:
     """Product names with the highest gross revenue in the product-sales fact."""
     p = dimproduct.select("productid", "productname")
-    return (factproductsales.join(p, "productid").groupBy("productname")
+    summed = _summed(factproductsales, ["productid"], quantitysold="quantitysold", totalsales="totalsales")
+    return (summed.join(p, "productid").groupBy("productname")
             .agg(F.sum("quantitysold").cast("bigint").alias("totalquantitysold"),
                  F.sum("totalsales").cast(TOTAL).alias("totalrevenue"))
             .orderBy(_desc("totalrevenue"), _asc("productname")).limit(n))
@@ -215,7 +225,8 @@ def top_selling_products(factproductsales: DataFrame, dimproduct: DataFrame, n:
 def category_sales_trends(factproductsales: DataFrame, dimproduct: DataFrame,
                           dimcategory: DataFrame, dimdate: DataFrame) -> DataFrame:
     """Product-sales quantity and revenue by category name, year and month."""
-    rows = _product_category(factproductsales, dimproduct, dimcategory)
+    summed = _summed(factproductsales, ["productid", "dateid"], quantitysold="quantitysold", totalsales="totalsales")
+    rows = _product_category(summed, dimproduct, dimcategory)
     d = dimdate.select("dateid", F.year("date").alias("year"), F.month("date").alias("month"))
     return (rows.join(d, "dateid").groupBy("categoryname", "year", "month")
             .agg(F.sum("quantitysold").cast("bigint").alias("totalquantitysold"),
@@ -239,8 +250,9 @@ def supplier_performance(factproductsales: DataFrame, dimproduct: DataFrame,
     """
     p = dimproduct.select("productid", "supplierid")
     s = dimsupplier.select("supplierid", "companyname")
-    return (factproductsales.join(p, "productid").join(s, "supplierid").groupBy("companyname")
-            .agg(F.count(F.lit(1)).alias("numberofsalestransactions"),
+    summed = _summed(factproductsales, ["productid"], quantitysold="quantitysold", totalsales="totalsales")
+    return (summed.join(p, "productid").join(s, "supplierid").groupBy("companyname")
+            .agg(F.sum("n").alias("numberofsalestransactions"),
                  F.sum("quantitysold").cast("bigint").alias("totalproductssold"),
                  F.sum("totalsales").cast(TOTAL).alias("totalrevenuegenerated"))
             .orderBy(_desc("totalrevenuegenerated"), _asc("companyname")))
@@ -313,8 +325,10 @@ def monthly_sales_growth(fact: DataFrame, dimdate: DataFrame) -> DataFrame:
                .agg(F.sum("totalamount").cast(TOTAL).alias("totalsales")))
     prev = F.lag("totalsales").over(Window.orderBy("year", "month"))
     out = monthly.withColumn("previousmonthsales", prev)
-    growth = ((F.col("totalsales") - F.col("previousmonthsales")) / F.col("previousmonthsales"))
-    return out.withColumn("growthrate", growth.cast("double"))
+    # As doubles: a decimal quotient would be cut to six places.
+    growth = ((F.col("totalsales") - F.col("previousmonthsales")).cast("double")
+              / F.col("previousmonthsales").cast("double"))
+    return out.withColumn("growthrate", growth)
 
 
 def sales_trend_fit(monthly: DataFrame, base_year: int = 2021) -> DataFrame:

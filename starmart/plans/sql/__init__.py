@@ -1,29 +1,18 @@
 """Reference SQL (DuckDB dialect) stating what several jobs return.
 
 Each ``<job>.sql`` file is a query over the source tables, registered as views
-under their own names (``src_orderdetail``, ``src_salesorder``, ...).  Files
-that read the warehouse start from the common definitions in
-``warehouse_ctes.sql`` (staging, dimensions and the sales facts), which
-``reference_sql`` prepends.  The test suite runs these queries in DuckDB and
-compares them with the Spark jobs.
+under their own names (``src_orderdetail``, ``src_salesorder``, ...).  The test
+suite runs these queries in DuckDB and compares them with the Spark jobs.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-_COMMON = "warehouse_ctes.sql"
-
 
 def available() -> list[str]:
-    names = [p.name[:-4] for p in resources.files(__package__).iterdir()
-             if p.name.endswith(".sql") and p.name != _COMMON]
-    return sorted(names)
+    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
 
 
 def reference_sql(name: str) -> str:
-    body = resources.files(__package__).joinpath(f"{name}.sql").read_text()
-    if body.lstrip().upper().startswith("-- USES WAREHOUSE"):
-        common = resources.files(__package__).joinpath(_COMMON).read_text().rstrip().rstrip(",")
-        return common + ",\n" + body.split("\n", 1)[1]
-    return body
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()

@@ -34,6 +34,12 @@ _MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Is there such a folder?  Storage errors are raised, not taken for "no"."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def new_version() -> str:
     """A version id that sorts in creation order."""
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -153,10 +159,8 @@ class TableStore:
         return self._listing
 
     def tables(self) -> list[str]:
-        try:
-            listed = set(self._current())
-        except Exception:  # no manifest written yet
-            listed = set()
+        # Only a missing manifest means that there are no tables; a failed read stops the job.
+        listed = set(self._current()) if folder_exists(self.spark, f"{self.root}/_manifest") else set()
         return sorted(listed | set(getattr(self, "_published", {})))
 
     def exists(self, table: str) -> bool:

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.sources.store import folder_exists
+
 _LEDGER = T.StructType([
     T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType()),
     T.StructField("rows", T.LongType())])
@@ -44,9 +46,7 @@ class BatchLedger:
 
     def ensure(self) -> "BatchLedger":
         """Create the ledger unless it exists already."""
-        try:
-            self.committed()
-        except Exception:  # no ledger folder yet
+        if not folder_exists(self.spark, f"{self.path}/data"):  # written last
             self.create()
         return self
 
