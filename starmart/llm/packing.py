@@ -8,7 +8,6 @@ one fuller still (which raises the sum of squared fills), until sequences are em
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import zlib
@@ -27,8 +26,8 @@ SEQUENCE = 1024
 END_OF_TEXT = 2
 #: Pieces that one task packs; each such group wastes less than one sequence in the usual case.
 GROUP = 50_000
-#: The search ends after so many sequences in a row that it could not empty.
-PATIENCE = 12
+#: The search ends after so many passes in a row that emptied no sequence.
+PATIENCE = 40
 
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts with a run of this many characters without a change of kind go to the slower encoder.
@@ -147,13 +146,16 @@ def drain(bins: list[list[int]], lengths: list[int], room: int) -> list[list[int
     fill = [sum(lengths[i] for i in pieces) for pieces in bins]
     fewest = -(-sum(fill) // room)
     count = len(bins)
-    givers = [(fill[b], b) for b in range(len(bins)) if fill[b] < room]
-    heapq.heapify(givers)
-    failed = 0
-    while givers and count > fewest and failed < PATIENCE:
-        _, giver = heapq.heappop(givers)
-        for taker in sorted((b for _, b in givers if fill[b] < room), key=lambda b: -fill[b]):
-            while fill[taker] < room and fill[giver] <= fill[taker] and (
+    failed: set[int] = set()  # sequences without an exchange since the last one made
+    passes = 0
+    while count > fewest and passes < PATIENCE:
+        unfilled = sorted((b for b in range(len(bins)) if bins[b] and fill[b] < room), key=lambda b: -fill[b])
+        giver = next((b for b in reversed(unfilled) if b not in failed), None)
+        if giver is None:
+            break
+        before = len(bins[giver]), fill[giver]
+        for taker in unfilled:
+            while taker != giver and fill[taker] < room and fill[giver] <= fill[taker] and (
                     swap := _exchange(bins[giver], bins[taker], lengths, room - fill[taker])):
                 gone, back = swap
                 bins[giver] = [i for i in bins[giver] if i not in gone] + back
@@ -163,10 +165,14 @@ def drain(bins: list[list[int]], lengths: list[int], room: int) -> list[list[int
                 fill[taker] += gain
             if not bins[giver]:
                 break
-        count -= not bins[giver]
-        failed = failed + 1 if bins[giver] else 0
-        givers = [(fill[b], b) for _, b in givers if fill[b] < room]
-        heapq.heapify(givers)
+        if before == (len(bins[giver]), fill[giver]):
+            failed.add(giver)
+        else:
+            failed = {giver}
+        passes += 1
+        if not bins[giver]:
+            count -= 1
+            passes = 0
     return [pieces for pieces in bins if pieces]
 
 
