@@ -19,12 +19,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 #: Kinds in the order in which spans with one start are listed.
-KINDS = ("assign", "access", "hex", "key", "jwt", "encoded_key")
+KINDS = ("assign", "access", "hex", "key", "jwt", "encoded_key", "encoded_jwt")
 
 _ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                      re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
+_ENCODED_HEX = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{32,}")
 _KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s\\]+?)-----END \1-----")
 _JWT = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
 _ENCODED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{64,}={0,2}")
@@ -79,23 +80,34 @@ def _is_signed_token(header: str, body: str) -> bool:
     return isinstance(first, dict) and isinstance(first.get("alg"), str) and isinstance(second, dict)
 
 
+def _keys(text: str) -> list[re.Match]:
+    return [m for m in _KEY_BLOCK.finditer(text) if is_key(_base64(m[2]))] if "-----BEGIN " in text else []
+
+
+def _tokens(text: str) -> list[re.Match]:
+    return [m for m in _JWT.finditer(text) if _is_signed_token(m[1], m[2])] if "eyJ" in text else []
+
+
+def _decoded_kinds(data: bytes) -> list[str]:
+    """The kinds of secrets that decoded bytes hold: a bare key, or text with key blocks or signed tokens."""
+    text = data.decode("latin-1")
+    return ["encoded_key"] * (is_key(data) or bool(_keys(text))) + ["encoded_jwt"] * bool(_tokens(text))
+
+
 def find_secrets(text: str | None) -> list[tuple[int, str, int]]:
     """All secrets of a text as (start, kind, end) in code points, by start, then by order of kinds."""
     if not text:
         return []
     found = [(m.start(), "assign", m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), "access", m.end()) for m in _ACCESS.finditer(text)]
-    for m in _HEX.finditer(text):
-        found.append((m.start(), "hex", m.end()))
-        if len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0])):
-            found.append((m.start(), "encoded_key", m.end()))
-    if "-----BEGIN " in text:
-        found += [(m.start(), "key", m.end()) for m in _KEY_BLOCK.finditer(text) if is_key(_base64(m[2]))]
-    if "eyJ" in text:
-        found += [(m.start(), "jwt", m.end()) for m in _JWT.finditer(text) if _is_signed_token(m[1], m[2])]
-    blocks = [(start, end) for start, kind, end in found if kind == "key"]
-    found += [(m.start(), "encoded_key", m.end()) for m in _ENCODED.finditer(text)
-              if not any(a <= m.start() < b for a, b in blocks) and is_key(_base64(m[0]))]
+    found += [(m.start(), "hex", m.end()) for m in _HEX.finditer(text)]
+    found += [(m.start(), kind, m.end()) for m in _ENCODED_HEX.finditer(text) if len(m[0]) % 2 == 0
+              for kind in _decoded_kinds(bytes.fromhex(m[0]))]
+    blocks = [m.span() for m in _keys(text)]
+    found += [(start, "key", end) for start, end in blocks]
+    found += [(m.start(), "jwt", m.end()) for m in _tokens(text)]
+    found += [(m.start(), kind, m.end()) for m in _ENCODED.finditer(text)
+              if not any(a <= m.start() < b for a, b in blocks) for kind in _decoded_kinds(_base64(m[0]))]
     return sorted(set(found), key=lambda x: (x[0], KINDS.index(x[1]), x[2]))
 
 
