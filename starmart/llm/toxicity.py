@@ -1,17 +1,19 @@
 """Score toxicity with a linear classifier over character n-grams scaled by naive Bayes ratios.
 
 Each n-gram's feature is the logarithm of how much more often toxic texts hold it than others do.
-Ratios are first pulled towards zero by a few standard errors, so n-grams that only seem telling
-drop out, and a logistic regression then learns weights for the rest.
+Ratios are first pulled towards zero by their standard error, so n-grams that tell nothing drop out,
+and a logistic regression over all labelled texts then learns weights for the rest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +21,15 @@ from starmart.llm.grams import byte_grams, slots
 
 GRAMS = (5, 6)
 SLOT_BITS = 18
-#: Labelled texts to learn from; more are thinned out evenly by a hash of their id.
-SAMPLE = 12_000
-STANDARD_ERRORS = 3.0
-#: The n-gram slots with the largest ratios that the regression weighs.
-FEATURES = 2_000
+#: Ratios lose so many standard errors; at 1, an n-gram of a single toxic text still counts.
+STANDARD_ERRORS = 1.0
 SMOOTHING = 0.5
 PENALTY = 1e-3
-STEPS = 400
+STEPS = 40
+#: The steps end when the next one promises to lower the mean loss by less than this.
+TOLERANCE = 1e-5
+#: Tasks that sum a gradient; each sends one number a telling slot.
+MOST_TASKS = 200
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability of each text to be toxic; null and empty texts get the bias alone."""
+        """The probability of each text to be toxic, were half of all texts so; null and empty texts get the bias alone."""
         sums = np.full(len(texts), self.bias)
         for rows, found in present(texts, self.weights != 0):
             sums += np.bincount(rows, self.weights[found], len(texts))
@@ -59,69 +62,122 @@ def present(texts: pa.Array, useful: np.ndarray | None = None) -> Iterator[tuple
         yield pairs // count, pairs % count
 
 
-def _fit(labels: np.ndarray, rows: np.ndarray, columns: np.ndarray, values: np.ndarray,
-         width: int) -> tuple[np.ndarray, float]:
-    """Logistic regression with a quadratic penalty, by gradient steps with adapted lengths."""
-    weights = np.zeros(width + 1)
-    mean, square = np.zeros(width + 1), np.zeros(width + 1)
-    for step in range(1, STEPS + 1):
-        sums = np.bincount(rows, values * weights[columns], len(labels)) + weights[-1]
-        error = 1 / (1 + np.exp(-np.clip(sums, -50, 50))) - labels
-        gradient = np.append(np.bincount(columns, values * error[rows], width), error.sum()) / len(labels)
-        gradient[:-1] += PENALTY * weights[:-1]
-        mean = 0.9 * mean + 0.1 * gradient
-        square = 0.99 * square + 0.01 * gradient ** 2
-        weights -= 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
+def _minimum(measure: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray) -> np.ndarray:
+    """Minimise a smooth convex function, given with its gradient, by limited-memory BFGS steps."""
+    value, slope = measure(at)
+    past: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=8)
+    for _ in range(STEPS):
+        way, shares = slope.copy(), []
+        for moved, turned, scale in reversed(past):
+            shares.append(scale * (moved @ way))
+            way -= shares[-1] * turned
+        way *= 1 / (past[-1][2] * (past[-1][1] @ past[-1][1])) if past else 1 / max(np.linalg.norm(slope), 1.0)
+        for (moved, turned, scale), share in zip(past, reversed(shares), strict=True):
+            way += moved * (share - scale * (turned @ way))
+        length, gain = 1.0, slope @ way
+        if gain < TOLERANCE:
+            break
+        while (found := measure(at - length * way))[0] > value - 1e-4 * length * gain and length > 1e-3:
+            length /= 4
+        if found[0] >= value:
+            break
+        moved, turned = -length * way, found[1] - slope
+        if moved @ turned > 0:
+            past.append((moved, turned, 1 / (moved @ turned)))
+        at, (value, slope) = at + moved, found
+    return at
+
+
+def _fit(texts: DataFrame, ratios: np.ndarray, n_toxic: int, n: int) -> tuple[np.ndarray, float]:
+    """Logistic regression with a quadratic penalty over ``toxic`` and the numbers of n-grams in ``found``.
+
+    Toxic texts are few, so both classes get the same total weight.  Each task sums the gradient over
+    its texts, and only these sums come back.
+    """
+    class_weights = 0.5 / np.maximum([n - n_toxic, n_toxic], 1)
+
+    def measure(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        effects, bias = weights[:-1] * ratios, weights[-1]
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            loss, gradient = 0.0, np.zeros(len(weights))
+            for batch in batches:
+                found, labels = batch["found"], batch["toxic"].to_numpy()
+                ends = np.frombuffer(found.buffers()[1], np.int32)[found.offset:found.offset + len(found) + 1] // 4
+                columns = np.frombuffer(found.buffers()[2] or b"", np.int32)[ends[0]:ends[-1]]
+                rows = np.repeat(np.arange(len(labels)), np.diff(ends))
+                sums = np.bincount(rows, effects[columns], len(labels)) + bias
+                error = (1 / (1 + np.exp(-np.clip(sums, -50, 50))) - labels) * class_weights[labels]
+                loss += float(((np.logaddexp(0, sums) - labels * sums) * class_weights[labels]).sum())
+                gradient[:-1] += np.bincount(columns, error[rows], len(ratios))
+                gradient[-1] += error.sum()
+            yield pa.RecordBatch.from_arrays([pa.array([loss]), pa.array([gradient.tobytes()])], ["loss", "gradient"])
+
+        parts = texts.mapInArrow(add, "loss double, gradient binary").collect()
+        gradient = sum(np.frombuffer(part.gradient) for part in parts)
+        gradient[:-1] = gradient[:-1] * ratios + PENALTY * weights[:-1]
+        return sum(part.loss for part in parts) + PENALTY / 2 * float(weights[:-1] @ weights[:-1]), gradient
+
+    weights = _minimum(measure, np.zeros(len(ratios) + 1))
     return weights[:-1], float(weights[-1])
 
 
 def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1); ``doc_id`` serves only to thin out large samples.
+    """Learn from all rows with a ``text`` and ``toxic`` (0 or 1).
 
     Rows without a text or label teach nothing.  Without any row the model gives every text 0.5.
     """
-    labelled = labelled.where("toxic is not null and text is not null")
-    total = labelled.count()
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    sample = labelled.where(draw < min(1.0, SAMPLE / max(total, 1))).select("text", F.col("toxic").cast("int"))
+    labelled = labelled.where("toxic is not null and text is not null").select("text", F.col("toxic").cast("int"))
+    slot_count = 1 << SLOT_BITS
 
-    def features(useful: np.ndarray | None):
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = [np.zeros(0, np.int64)] * len(batch)
-                for rows, places in present(batch["text"], useful):
-                    ends = np.searchsorted(rows, np.arange(len(batch) + 1))
-                    for i in np.unique(rows):
-                        found[i] = places[ends[i]:ends[i + 1]]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["toxic"], pa.array(found, pa.list_(pa.int64()))], ["toxic", "slots"])
-        return sample.mapInArrow(cut, "toxic int, slots array<long>")
-
-    # One row a slot at most comes back.
-    counts = (features(None).select("toxic", F.explode(F.concat("slots", F.array(F.lit(-1).cast("long")))).alias("slot"))
-              .groupBy("slot").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).orderBy("slot").toPandas())
-    everything = counts[counts["slot"] == -1]
-    if everything.empty:
-        return ToxicityModel(np.zeros(1 << SLOT_BITS), 0.0)
-    n_toxic, n = int(everything["toxic"].iloc[0]), int(everything["n"].iloc[0])
-    counts = counts[counts["slot"] >= 0]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        toxic, both = np.zeros(slot_count + 1, np.int64), np.zeros(slot_count + 1, np.int64)
+        for batch in batches:
+            labels = batch["toxic"].to_numpy()
+            for rows, places in present(batch["text"]):
+                toxic += np.bincount(places[labels[rows] == 1], minlength=slot_count + 1)
+                both += np.bincount(places, minlength=slot_count + 1)
+            toxic[-1] += labels.sum()
+            both[-1] += len(labels)
+        held = np.flatnonzero(both)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(toxic[held]), pa.array(both[held])],
+                                         ["slot", "toxic", "n"])
+
+    # One row a slot at most comes back; the last slot counts the texts.
+    counts = (labelled.mapInArrow(count, "slot long, toxic long, n long")
+              .groupBy("slot").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).orderBy("slot").toPandas())
+    if counts.empty:
+        return ToxicityModel(np.zeros(slot_count), 0.0)
+    n_toxic, n = int(counts["toxic"].iloc[-1]), int(counts["n"].iloc[-1])
+    counts = counts.iloc[:-1]
     toxic = counts["toxic"].to_numpy() + SMOOTHING
     other = counts["n"].to_numpy() - counts["toxic"].to_numpy() + SMOOTHING
     ratio = np.log(toxic / (n_toxic + 2 * SMOOTHING)) - np.log(other / (n - n_toxic + 2 * SMOOTHING))
     ratio = np.sign(ratio) * np.maximum(np.abs(ratio) - STANDARD_ERRORS * np.sqrt(1 / toxic + 1 / other), 0)
-    ratio[np.argsort(-np.abs(ratio), kind="stable")[FEATURES:]] = 0
-    ratios = np.zeros(1 << SLOT_BITS)
-    ratios[counts["slot"].to_numpy()] = ratio
-
-    # The sample's size bounds what comes back: one row a text, with its few telling slots.
-    texts = features(ratios != 0).toPandas()
-    labels = texts["toxic"].to_numpy(float)
-    rows = np.repeat(np.arange(len(texts)), texts["slots"].map(len))
-    columns = np.concatenate([*texts["slots"], np.zeros(0, np.int64)]).astype(np.int64)
-    telling, columns = np.unique(columns, return_inverse=True)
-    weights, bias = _fit(labels, rows, columns, ratios[telling][columns], len(telling))
-    learnt = np.zeros(1 << SLOT_BITS)
-    learnt[telling] = weights * ratios[telling]
+    telling = counts["slot"].to_numpy()[ratio != 0]
+    ratio = ratio[ratio != 0]
+    numbers = np.full(slot_count, -1, np.int32)
+    numbers[telling] = np.arange(len(telling))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, parts = np.zeros(len(batch) + 1, np.int64), [np.zeros(0, np.int32)]
+            for rows, places in present(batch["text"], numbers >= 0):
+                sizes[1:] += np.bincount(rows, minlength=len(batch))
+                parts.append(numbers[places])
+            ends = np.cumsum(4 * sizes).astype(np.int32)
+            found = pa.Array.from_buffers(pa.binary(), len(batch),
+                                          [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(parts))])
+            yield pa.RecordBatch.from_arrays([batch["toxic"], found], ["toxic", "found"])
+
+    tasks = min(labelled.sparkSession.sparkContext.defaultParallelism, MOST_TASKS)
+    texts = labelled.mapInArrow(cut, "toxic int, found binary").coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        weights, bias = _fit(texts, ratio, n_toxic, n)
+    finally:
+        texts.unpersist()
+    learnt = np.zeros(slot_count)
+    learnt[telling] = weights * ratio
     return ToxicityModel(learnt, bias)
 
 
