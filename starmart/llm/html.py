@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,6 +29,9 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SILENT = {"script", "style", "noscript", "template", "svg", "head", "title", "textarea", "select", "iframe",
            "object", "canvas", "math", "button"}
 _RAW = {"script", "style", "title", "textarea", "iframe", "noscript", "template"}
+#: Elements that can stand in a head; any other one ends it, as its end tag may be left out.
+_IN_HEAD = {"base", "basefont", "bgsound", "head", "link", "meta", "noframes", "noscript", "script", "style", "template",
+            "title"}
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
            "i", "img", "input", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span",
            "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -94,9 +97,13 @@ def cut_blocks(page: str | None) -> list[Block]:
         linked = in_link = heading = 0
 
     silent = None
+    inner: list[str] = []  # elements opened inside the silent one
+    around: Counter[str] = Counter()  # elements open outside it
     while True:
         match = _MARKUP.search(page, at)
         text = page[at:match.start() if match else len(page)]
+        if silent == "head" and text.strip():
+            silent = None
         if text and not silent:
             parts.append(text)
             linked += len(text) * in_link
@@ -106,9 +113,24 @@ def cut_blocks(page: str | None) -> list[Block]:
         if not match[2]:
             continue
         tag, closes = match[2].lower(), bool(match[1])
-        if silent:
-            silent = None if closes and tag == silent else silent
-            continue
+        if silent == "head" and not closes and tag not in _IN_HEAD:
+            silent = None
+        if silent and (closes or tag not in _RAW):
+            if not closes:
+                if tag == silent in ("button", "select"):  # these don't nest: the next one ends the last
+                    inner.clear()
+                elif not match[3].endswith("/"):
+                    inner.append(tag)
+                continue
+            if tag in inner:
+                while inner.pop() != tag:
+                    pass
+                continue
+            if tag != silent and not around[tag]:
+                continue
+            ended, silent = silent, None
+            if tag == ended:
+                continue
         if tag in _SILENT:
             if closes or match[3].endswith("/"):
                 continue
@@ -117,7 +139,9 @@ def cut_blocks(page: str | None) -> list[Block]:
                 at = end.end() if end else len(page)
             else:
                 silent = tag
+                inner.clear()
             continue
+        around[tag] = max(around[tag] + (-1 if closes else 1), 0)
         if tag in _INLINE:
             if tag == "a":
                 in_link = int(not closes)
