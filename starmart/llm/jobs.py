@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm import (
-    decontamination, html, language, licenses, likelihood, ngram_join, packing, quality, secrets, toxicity,
+    decontamination, html, language, licenses, likelihood, ngram_join, packing, quality, resampling, secrets, toxicity,
+    warc,
 )
 from starmart.sources.tables import read_source
 
@@ -59,3 +60,13 @@ def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the main text of every page."""
     return html.page_texts(read_source(spark, folder, "pages"))
+
+
+def draw_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the tenth of the documents that looks most like the benchmark."""
+    return resampling.resample(read_source(spark, folder, "documents"), read_source(spark, folder, "benchmark"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and report the records read back."""
+    return warc.archive_report(read_source(spark, folder, "pages"))
