@@ -15,6 +15,7 @@ import re
 import struct
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import islice
 
 import pyarrow as pa
 import zstandard
@@ -95,7 +96,7 @@ def write_archives(pages: DataFrame, folder: str, written_at: datetime | None =
                              None if r["first"] is None else name(r["first"]))
                      for i in range(len(batch)) for r in batch.slice(i, 1).to_pylist())
             if compressor is None:
-                head = [text for text, _ in zip(texts, range(SAMPLES), strict=False)]
+                head = list(islice(texts, SAMPLES))
                 dictionary = _dictionary(head)
                 compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary, write_checksum=True)
                 if dictionary:

@@ -41,6 +41,11 @@ def test_round_trip_of_odd_pages(spark, scratch):
     assert stored["<urn:page:1>"].target_uri == "http://a/%0D%0AX: 1"
 
 
+def test_no_record_is_lost_in_archives_of_many_pages(spark):
+    pages = page_table(spark, [(i, "u", PAGE.format(i)) for i in range(2 * warc.SAMPLES + 10)]).coalesce(1)
+    assert warc.archive_report(pages).select("page_id").distinct().count() == 2 * warc.SAMPLES + 10
+
+
 def test_report_and_empty_table(spark):
     rows = [(i, "u", PAGE.format(i % 4) * 2) for i in range(40)]
     report = {r.page_id: r for r in warc.archive_report(page_table(spark, rows).repartition(5)).collect()}
