@@ -13,11 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.grams import byte_grams, slots
+from starmart.llm.storage import written
+from starmart.llm.words import distinct, row_slices
 
 GRAMS = (5, 6)
 SLOT_BITS = 18
@@ -28,8 +29,10 @@ PENALTY = 1e-3
 STEPS = 40
 #: The steps end when the next one promises to lower the mean loss by less than this.
 TOLERANCE = 1e-5
-#: Tasks that sum a gradient; each sends one number a telling slot.
-MOST_TASKS = 200
+#: Parts of a gradient that are summed apart from each other.
+BLOCKS = 32
+#: Labels are sent to all executors if they are no more than this (some 20 MB); more are joined by a shuffle.
+FEW_LABELS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -58,10 +61,32 @@ def present(texts: pa.Array, useful: np.ndarray | None = None) -> Iterator[tuple
                 keep = useful[found]
                 rows, found = rows[keep], found[keep]
             pairs.append((rows.astype(np.int64) + first) * count + found)
-        pairs = np.unique(np.concatenate(pairs))
+        pairs = distinct(np.concatenate(pairs))
         yield pairs // count, pairs % count
 
 
+def pack_slots(rows: np.ndarray, places: np.ndarray, count: int) -> pa.Array:
+    """Each row's ascending slot numbers as bytes: the step from the last number, with a 255 for each 255 in it."""
+    first = np.append(True, rows[1:] != rows[:-1])[:len(rows)]
+    steps = places - np.where(first, 0, np.append(0, places[:-1])[:len(places)])
+    jumps = steps // 255
+    data = np.full(len(steps) + int(jumps.sum()), 255, np.uint8)
+    data[np.cumsum(jumps + 1) - 1] = steps % 255
+    ends = np.concatenate([[0], np.cumsum(np.bincount(rows, jumps + 1, count))]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
+def unpack_slots(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The (row, slot) pairs of ``pack_slots``."""
+    ends = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset:packed.offset + len(packed) + 1]
+    data = np.frombuffer(packed.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
+    ends = ends - ends[0]
+    sums = np.concatenate([[0], np.cumsum(data, dtype=np.int64)])
+    last = np.flatnonzero(data != 255)
+    rows = np.searchsorted(ends[1:], last, side="right")
+    return rows, sums[last + 1] - sums[ends[:-1]][rows]
+
+
 def _minimum(measure: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray) -> np.ndarray:
     """Minimise a smooth convex function, given with its gradient, by limited-memory BFGS steps."""
     value, slope = measure(at)
@@ -92,31 +117,43 @@ def _fit(texts: DataFrame, ratios: np.ndarray, n_toxic: int, n: int) -> tuple[np
     """Logistic regression with a quadratic penalty over ``toxic`` and the numbers of n-grams in ``found``.
 
     Toxic texts are few, so both classes get the same total weight.  Each task sums the gradient over
-    its texts, and only these sums come back.
+    its texts, other tasks add these sums up by block, and one gradient comes back.
     """
     class_weights = 0.5 / np.maximum([n - n_toxic, n_toxic], 1)
+    size = -(-(len(ratios) + 2) // BLOCKS)
 
     def measure(weights: np.ndarray) -> tuple[float, np.ndarray]:
         effects, bias = weights[:-1] * ratios, weights[-1]
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            loss, gradient = 0.0, np.zeros(len(weights))
+            sums = np.zeros(size * BLOCKS)  # the slots' gradient, then that of the bias, then the loss
             for batch in batches:
-                found, labels = batch["found"], batch["toxic"].to_numpy()
-                ends = np.frombuffer(found.buffers()[1], np.int32)[found.offset:found.offset + len(found) + 1] // 4
-                columns = np.frombuffer(found.buffers()[2] or b"", np.int32)[ends[0]:ends[-1]]
-                rows = np.repeat(np.arange(len(labels)), np.diff(ends))
-                sums = np.bincount(rows, effects[columns], len(labels)) + bias
-                error = (1 / (1 + np.exp(-np.clip(sums, -50, 50))) - labels) * class_weights[labels]
-                loss += float(((np.logaddexp(0, sums) - labels * sums) * class_weights[labels]).sum())
-                gradient[:-1] += np.bincount(columns, error[rows], len(ratios))
-                gradient[-1] += error.sum()
-            yield pa.RecordBatch.from_arrays([pa.array([loss]), pa.array([gradient.tobytes()])], ["loss", "gradient"])
-
-        parts = texts.mapInArrow(add, "loss double, gradient binary").collect()
-        gradient = sum(np.frombuffer(part.gradient) for part in parts)
+                labels = batch["toxic"].to_numpy()
+                rows, columns = unpack_slots(batch["found"])
+                odds = np.bincount(rows, effects[columns], len(labels)) + bias
+                error = (1 / (1 + np.exp(-np.clip(odds, -50, 50))) - labels) * class_weights[labels]
+                sums[:len(ratios)] += np.bincount(columns, error[rows], len(ratios))
+                sums[len(ratios)] += error.sum()
+                sums[len(ratios) + 1] += float(((np.logaddexp(0, odds) - labels * odds) * class_weights[labels]).sum())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(BLOCKS), pa.int32()), pa.array([part.tobytes() for part in np.split(sums, BLOCKS)])],
+                ["block", "part"])
+
+        def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for block, part in zip(batch["block"].to_pylist(), batch["part"].to_pylist(), strict=True):
+                    sums[block] = sums.get(block, 0) + np.frombuffer(part)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(sums, pa.int32()), pa.array([part.tobytes() for part in sums.values()], pa.binary())],
+                ["block", "part"])
+
+        columns = "block int, part binary"
+        parts = texts.mapInArrow(add, columns).repartition(BLOCKS, "block").mapInArrow(total, columns).collect()
+        sums = np.concatenate([np.frombuffer(part.part) for part in sorted(parts, key=lambda p: p.block)])
+        gradient = sums[:len(ratios) + 1]
         gradient[:-1] = gradient[:-1] * ratios + PENALTY * weights[:-1]
-        return sum(part.loss for part in parts) + PENALTY / 2 * float(weights[:-1] @ weights[:-1]), gradient
+        return sums[len(ratios) + 1] + PENALTY / 2 * float(weights[:-1] @ weights[:-1]), gradient
 
     weights = _minimum(measure, np.zeros(len(ratios) + 1))
     return weights[:-1], float(weights[-1])
@@ -161,21 +198,15 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, parts = np.zeros(len(batch) + 1, np.int64), [np.zeros(0, np.int32)]
-            for rows, places in present(batch["text"], numbers >= 0):
-                sizes[1:] += np.bincount(rows, minlength=len(batch))
-                parts.append(numbers[places])
-            ends = np.cumsum(4 * sizes).astype(np.int32)
-            found = pa.Array.from_buffers(pa.binary(), len(batch),
-                                          [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(parts))])
-            yield pa.RecordBatch.from_arrays([batch["toxic"], found], ["toxic", "found"])
-
-    tasks = min(labelled.sparkSession.sparkContext.defaultParallelism, MOST_TASKS)
-    texts = labelled.mapInArrow(cut, "toxic int, found binary").coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        weights, bias = _fit(texts, ratio, n_toxic, n)
-    finally:
-        texts.unpersist()
+            for begin, end in row_slices(batch["text"], 1 << 20):
+                pairs = list(present(batch["text"].slice(begin, end - begin), numbers >= 0))
+                rows, places = map(np.concatenate, zip(*pairs, strict=True))
+                yield pa.RecordBatch.from_arrays([batch["toxic"].slice(begin, end - begin),
+                                                  pack_slots(rows, numbers[places].astype(np.int64), end - begin)],
+                                                 ["toxic", "found"])
+
+    texts = written(labelled.mapInArrow(cut, "toxic int, found binary"), "slots")
+    weights, bias = _fit(texts, ratio, n_toxic, n)
     learnt = np.zeros(slot_count)
     learnt[telling] = weights * ratio
     return ToxicityModel(learnt, bias)
@@ -193,6 +224,7 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     learnt from and have a null ``held_out``; repeated rows each keep their row.
     """
     marks = labels.where(~is_held_out()).select("doc_id", "toxic").where("toxic is not null")
+    marks = F.broadcast(marks) if marks.count() <= FEW_LABELS else marks
     model = learn_toxicity(docs.select("doc_id", "text").join(marks, "doc_id"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
