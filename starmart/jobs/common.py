@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,22 @@ class JobContext:
             return self.store.read("factsales").drop("salesid")
         return warehouse.sales_rows(self.staging)
 
+    @cached_property
+    def catalog_folder(self) -> str:
+        """Where the partitioned tables live, and what must not outlive them, such as their streams' progress.
+
+        A session without a lasting catalog forgets its tables when it ends, so each gets its own folder.
+        """
+        lasting = self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+        return f"{self.root}/catalog" + ("" if lasting else f"-{self.spark.sparkContext.applicationId}")
+
+    def catalog_table(self, name: str) -> str:
+        """The full name of a table in the database of this source folder, which is created if need be."""
+        database = re.sub(r"\W", "_", f"starmart_{self.root.rpartition('/')[2]}").lower()
+        folder = self.catalog_folder.replace("'", "\\'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}'")
+        return f"{database}.{name}"
+
     def scratch(self, name: str) -> str:
         """A fresh folder for a job's working tables, under the warehouse folder."""
         from starmart.sources.store import new_version

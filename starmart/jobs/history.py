@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.money import TOTAL
 from starmart.jobs.common import JobContext
 from starmart.operators import history
+from starmart.plans import employee_sales
 
 HISTORY = "dimemployee_history"
 
@@ -54,12 +54,6 @@ def sales_by_employee_version(spark: SparkSession, source_dir: str) -> DataFrame
     ctx = JobContext(spark, source_dir)
     versions = history.apply_changes(history.initialize(ctx.dims.employee, keyed=False),
                                      _changes(ctx), keyed=False)
-    d = ctx.dims.date.select("dateid", F.to_timestamp_ntz("date").alias("orderdate"))
-    daily = (ctx.sales.where(F.col("employeeid").isNotNull() & F.col("dateid").isNotNull())
-             .groupBy("employeeid", "dateid")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("totalamount").alias("amount"))
-             .join(d, "dateid").drop("dateid"))
-    matched = history.version_at(versions, daily, "orderdate")
-    return (matched.groupBy("employeeid", "startdate", "enddate", "title", "address")
-            .agg(F.sum("n").cast("bigint").alias("numberofsales"),
-                 F.sum("amount").cast(TOTAL).alias("totalsales")))
+    days = ctx.dims.date.select("dateid", F.to_timestamp_ntz("date").alias("orderdate"))
+    sales = ctx.sales.select("employeeid", "dateid", "totalamount").join(days, "dateid")
+    return employee_sales.sales_by_version(versions, employee_sales.daily_sales(sales))

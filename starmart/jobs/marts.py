@@ -58,12 +58,14 @@ def fact_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return ctx.store.read(PRODUCT_SALES)
 
 
-def data_mart_build(spark: SparkSession, source_dir: str, as_of: date | None = None) -> DataFrame:
+def data_mart_build(spark: SparkSession, source_dir: str, as_of: date | None = None,
+                    root: str | None = None) -> DataFrame:
     """Write both mart facts together and return their row counts.
 
-    Nothing is published unless both tables pass their checks.
+    Nothing is published unless both tables pass their checks.  With ``root``
+    they are built from, and kept with, the warehouse published there.
     """
-    ctx = JobContext(spark, source_dir)
+    ctx = JobContext(spark, source_dir, root, published=root is not None)
     day = marts.load_date(as_of)
     ctx.store.publish([_stage_snapshot(ctx, day), _stage_product_sales(ctx)])
     snap = ctx.store.read(SNAPSHOTS).where(F.col("purchasedate") == F.lit(day))

@@ -12,11 +12,15 @@ build.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.functions.money import TOTAL
 from starmart.jobs.common import JobContext
-from starmart.jobs.marts import SNAPSHOTS, fact_supplier_purchases
+from starmart.jobs.marts import PRODUCT_SALES, SNAPSHOTS, data_mart_build, fact_supplier_purchases
+from starmart.jobs.warehouse import warehouse_build
 from starmart.plans import marts, reports
 
 
@@ -143,3 +147,45 @@ def shipper_delivery_performance(spark: SparkSession, source_dir: str, published
     """Orders, late shipments and mean delay per shipper."""
     ctx = JobContext(spark, source_dir, published=published)
     return reports.shipper_delivery_performance(ctx.staging["staging_orders"], ctx.dims.shipper)
+
+
+def _mart_reports(ctx: JobContext) -> dict[str, tuple[DataFrame, str]]:
+    """The reports over the written warehouse and marts, each with the column that is summed as a control."""
+    dims, lines, products = ctx.dims, ctx.staging["staging_order_details"], ctx.staging["staging_products"]
+    product_sales = ctx.store.read(PRODUCT_SALES)
+    return {
+        "supplier_spending": (reports.supplier_spending(ctx.store.read(SNAPSHOTS), dims.supplier), "totalspend"),
+        "supplier_product_costs": (reports.supplier_product_costs(lines, products, dims.supplier), "totalspend"),
+        "supplier_top_products": (reports.supplier_top_products(lines, products, dims.supplier), "totalspend"),
+        "top_selling_products": (reports.top_selling_products(product_sales, dims.product), "totalrevenue"),
+        "category_sales_trends": (reports.category_sales_trends(product_sales, dims.product, dims.category, dims.date),
+                                  "totalrevenue"),
+        "inventory_valuation": (reports.inventory_valuation(dims.product), "inventoryvalue"),
+        "supplier_performance": (reports.supplier_performance(product_sales, dims.product, dims.supplier),
+                                 "totalrevenuegenerated"),
+        "employee_sales_performance": (reports.employee_sales_performance(ctx.sales, dims.employee), "totalsales"),
+        "monthly_category_sales": (reports.monthly_category_sales(ctx.sales, dims.date, dims.category), "totalsales"),
+        "quarterly_top_products": (reports.quarterly_top_products(ctx.sales, dims.date, dims.product),
+                                   "totalquantitysold"),
+        "customer_sales_overview": (reports.customer_sales_overview(ctx.sales, dims.customer), "totalspent"),
+        "monthly_sales_growth": (reports.monthly_sales_growth(ctx.sales, dims.date), "totalsales"),
+    }
+
+
+def mart_reports_build(spark: SparkSession, source_dir: str, as_of: date | None = None,
+                       root: str | None = None) -> DataFrame:
+    """Build the warehouse and both marts once, write all mart reports from them, and return sizes and totals.
+
+    The reports are kept with a warehouse of their own (``root``) and published together once all are
+    written: if one fails, the old ones stay.
+    """
+    root = root or f"{JobContext(spark, source_dir).root}/mart_reports"
+    warehouse_build(spark, source_dir, root)
+    data_mart_build(spark, source_dir, as_of, root)
+    ctx = JobContext(spark, source_dir, root, published=True)
+    built = _mart_reports(ctx)
+    ctx.store.publish(list(ctx.store.stage_many({f"report_{name}": df for name, (df, _) in built.items()}).values()))
+    return reduce(DataFrame.unionByName, [
+        ctx.store.read(f"report_{name}").agg(F.count(F.lit(1)).alias("row_count"),
+                                             F.sum(column).cast(TOTAL).alias("control_total"))
+        .select(F.lit(name).alias("report_name"), "row_count", "control_total") for name, (_, column) in built.items()])

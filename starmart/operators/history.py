@@ -174,9 +174,9 @@ def version_at(history: DataFrame, facts: DataFrame, at: str) -> DataFrame:
     (a running maximum), provided that version belongs to the same entity and
     has not ended.  No fact-version pairs are formed and a busy entity is
     spread over many tasks.  ``facts`` should be pre-aggregated to one row per
-    (entity, ``at``).
+    (entity, ``at``).  A version that a change from before its start closed was never valid.
     """
-    versions = history.select(
+    versions = history.where("startdate < enddate").select(
         KEY, F.col("startdate").alias("_t"), F.lit(0).alias("_kind"), F.col("enddate").alias("_end"),
         F.struct("startdate", "enddate", "title", "address").alias("_version"))
     measures = [c for c in facts.columns if c not in (KEY, at)]

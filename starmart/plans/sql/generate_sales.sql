@@ -1,4 +1,4 @@
-WITH ids AS (SELECT range AS i FROM range(1, (SELECT COUNT(*) FROM sales_data) + 1)),
+WITH ids AS (SELECT range AS i FROM range(1, 1001)),
 h AS (
     SELECT i,
            ('0x' || substr(md5('42:product_id:' || i), 1, 8))::BIGINT AS hp,

@@ -133,13 +133,11 @@ def _lookup(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
             .drop(column).withColumnRenamed("_lk_key", column))
 
 
-def fact_sales_lines(staging: dict[str, DataFrame]) -> DataFrame:
-    """Sales fact rows without ``salesid``, keeping ``orderid`` for ordering.
+def sales_orders(staging: dict[str, DataFrame]) -> DataFrame:
+    """Orders that facts can refer to, with the keys that their lines take over.
 
-    One row per order line whose order exists, whose order's customer exists
-    and whose product exists; repeated lines each give a row.  Employee,
-    shipper, category and supplier keys come from the lookup side and are NULL
-    on a miss.  ``dateid`` is set only for orders placed exactly at midnight.
+    The order's customer exists; employee and shipper keys come from the lookup side and are NULL on a
+    miss.  ``dateid`` is set only for orders placed exactly at midnight.
     """
     orders = staging["staging_orders"].select(
         "orderid", "customerid", "employeeid", "shipperid",
@@ -147,13 +145,18 @@ def fact_sales_lines(staging: dict[str, DataFrame]) -> DataFrame:
     customers = staging["staging_customers"].select("customerid")
     orders = orders.join(customers, "customerid")
     orders = _lookup(orders, "employeeid", staging["staging_employees"], "employeeid")
-    orders = _lookup(orders, "shipperid", staging["staging_shippers"], "shipperid")
+    return _lookup(orders, "shipperid", staging["staging_shippers"], "shipperid")
+
 
+def sales_products(staging: dict[str, DataFrame]) -> DataFrame:
+    """Products with their category and supplier keys, NULL on a miss."""
     products = staging["staging_products"].select("productid", "categoryid", "supplierid")
     products = _lookup(products, "categoryid", staging["staging_categories"], "categoryid")
-    products = _lookup(products, "supplierid", staging["staging_suppliers"], "supplierid")
+    return _lookup(products, "supplierid", staging["staging_suppliers"], "supplierid")
 
-    lines = staging["staging_order_details"]
+
+def join_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales fact rows of order lines, without ``salesid``; lines without an order or product drop out."""
     joined = lines.join(orders, "orderid").join(products, "productid")
     net = money.net_amount(F.col("qty"), F.col("unitprice"), F.col("discount"))
     return joined.select(
@@ -163,10 +166,24 @@ def fact_sales_lines(staging: dict[str, DataFrame]) -> DataFrame:
         net.alias("totalamount"), money.tax_amount(net).alias("taxamount"))
 
 
+def fact_sales_lines(staging: dict[str, DataFrame]) -> DataFrame:
+    """Sales fact rows without ``salesid``, keeping ``orderid`` for ordering.
+
+    One row per order line whose order exists, whose order's customer exists
+    and whose product exists; repeated lines each give a row.
+    """
+    return join_lines(staging["staging_order_details"], sales_orders(staging), sales_products(staging))
+
+
+def keyed_sales(staging: dict[str, DataFrame], start: int = 1) -> DataFrame:
+    """The sales fact with ``salesid`` numbered in order-line order, and the ``orderid`` of every row."""
+    keyed = assign_keys(fact_sales_lines(staging), "salesid", LINE_ORDER, start=start)
+    return keyed.select(*[F.col(c.name).cast(c.dtype) for c in FACT_SALES.columns], "orderid")
+
+
 def fact_sales(staging: dict[str, DataFrame], start: int = 1) -> DataFrame:
     """The sales fact with ``salesid`` numbered in order-line order."""
-    keyed = assign_keys(fact_sales_lines(staging), "salesid", LINE_ORDER, start=start)
-    return keyed.select(*[F.col(c.name).cast(c.dtype) for c in FACT_SALES.columns])
+    return keyed_sales(staging, start).drop("orderid")
 
 
 def sales_rows(staging: dict[str, DataFrame]) -> DataFrame:

@@ -19,7 +19,7 @@ import json
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,9 +97,18 @@ class TableStore:
                 for s in staged]
         (self.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/_manifest/{version}"))
-        self._published = {**getattr(self, "_published", {}), **{s.table: s for s in staged}}
+        self._published = {**getattr(self, "_published", {}),
+                           **{s.table: replace(s, version=version) for s in staged}}
         return version
 
+    def current(self, table: str) -> StagedTable:
+        """The published files of ``table``; tables that were published together have one ``version``."""
+        mine = getattr(self, "_published", {}).get(table)
+        if mine is not None:
+            return mine
+        path, schema, partition_by = self._current()[table]
+        return StagedTable(table, path, self._versions[table], schema, tuple(json.loads(partition_by or "[]")))
+
     def create_table(self, table: str, schema: T.StructType) -> DataFrame:
         """Create ``table`` empty with ``schema``; an existing table is left as it is."""
         if not self.exists(table):
@@ -151,11 +160,12 @@ class TableStore:
                     .option("recursiveFileLookup", "true")
                     .json(f"{self.root}/_manifest"))
         latest = (manifest.groupBy("table")
-                  .agg(F.max_by(F.struct("path", "schema", "partition_by"), "version").alias("v"))
-                  .select("table", "v.path", "v.schema", "v.partition_by"))
+                  .agg(F.max_by(F.struct("path", "schema", "partition_by", "version"), "version").alias("v"))
+                  .select("table", "v.*"))
         # One row per table name: bounded by the number of tables in the store.
-        self._listing = {r["table"]: (r["path"], r["schema"], r["partition_by"])
-                         for r in latest.collect()}
+        rows = latest.collect()
+        self._versions = {r["table"]: r["version"] for r in rows}
+        self._listing = {r["table"]: (r["path"], r["schema"], r["partition_by"]) for r in rows}
         return self._listing
 
     def tables(self) -> list[str]:

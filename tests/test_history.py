@@ -147,3 +147,12 @@ def test_history_with_tiny_blocks_matches_default(spark, initial, monkeypatch):
     hist = H.apply_changes(start, changes(spark, wide))
     got = sorted((r["employeeid"], r["title"]) for r in H.version_at(hist, facts, "orderdate").collect())
     assert got == [(i, "lead") for i in range(1, 6)]
+
+
+def test_sale_after_a_change_that_predates_the_hire_date(spark):
+    # Made-up employee, hired in June 2020, whose first change is dated before that.
+    versions = spark.createDataFrame(
+        [(1, datetime(2020, 6, 1), datetime(2019, 1, 1), "old", "a"), (1, datetime(2019, 1, 1), datetime(9999, 12, 31), "new", "a")],
+        "employeeid long, startdate timestamp_ntz, enddate timestamp_ntz, title string, address string")
+    sale = spark.createDataFrame([(1, datetime(2021, 1, 1), 5)], "employeeid long, at timestamp_ntz, n int")
+    assert [(r.title, r.n) for r in H.version_at(versions, sale, "at").collect()] == [("new", 5)]

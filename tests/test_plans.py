@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 from datetime import date
 from decimal import Decimal
@@ -37,12 +35,11 @@ def test_report_prunes_columns_and_unused_lookups(spark, sf001):
 
 
 def test_partitioned_reads_prune_folders(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "sales")
-    table = P.MonthPartitionedTable(spark, path, SALES_DATA.struct(), "sale_date").create()
+    table = P.MonthPartitionedTable(spark, f"sales_{uuid.uuid4().hex}", SALES_DATA.struct(), "sale_date").create()
     table.declare([date(2023, 1, 1), date(2023, 2, 1)])
     table.append(spark.createDataFrame([(1, 1, 1, 1, Decimal("1.00"), date(2023, 1, 3))],
                                        SALES_DATA.struct()))
-    plan = plan_of(table.read())
+    plan = plan_of(table.read().where("sale_month = date'2023-02-01'"))
     assert "PartitionFilters" in plan and "sale_month" in plan
 
 

@@ -63,3 +63,34 @@ def test_history_stream_equals_batch(spark, sf001):
     done = streams.employee_history_stream(spark, sf001, stream_path=path)
     batch = history.employee_history_build(spark, sf001)
     assert_same_rows(without_first(done), without_first(batch))
+
+
+def test_employee_sales_stream_equals_batch_for_any_interleaving(spark, sf001):
+    expected = [tuple(r) for r in history.sales_by_employee_version(spark, sf001).collect()]
+    for parts, files in ((5, 1), (3, 2)):
+        # The batches before the stop hold other shares of the two streams each time.
+        changes = split_source(spark, sf001, "employee_change", parts, "change_id")
+        lines = split_source(spark, sf001, "src_orderdetail", 8 - parts, "orderid")
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.conf.set("spark.starmart.warehouse.dir", root)
+
+        def run(stop=None):
+            return streams.sales_by_employee_version_stream(spark, sf001, changes, lines, files, stop)
+
+        try:
+            assert run(stop=1).count() > 0
+            assert_same_rows([tuple(r) for r in run().collect()], expected)
+            assert_same_rows([tuple(r) for r in run().collect()], expected)  # nothing new: nothing changes
+        finally:
+            spark.conf.unset("spark.starmart.warehouse.dir")
+
+
+def test_replayed_batch_takes_the_place_of_the_first(spark):
+    from starmart.streaming.employee_sales import BatchLog
+
+    rows = spark.createDataFrame([(1, "a")], "id int, name string")
+    log = BatchLog(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), rows.schema)
+    for batch in (0, 1, 1, 0):
+        log.put(batch, rows)
+    log.put(2, rows.limit(0))
+    assert log.read().count() == 2

@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions.hashing import bcrypt, bcrypt_hash, bcrypt_verify
+from starmart.jobs import partitions
+from starmart.jobs.common import JobContext
 from starmart.operators.quality import ConstraintViolation
 from starmart.plans import federation
 from starmart.plans import partitions as P
@@ -29,7 +31,7 @@ def sales(spark, rows):
 
 
 def table_of_2023(spark):
-    table = P.MonthPartitionedTable(spark, fresh("sales"), SALES_DATA.struct(), "sale_date").create()
+    table = P.MonthPartitionedTable(spark, f"sales_{uuid.uuid4().hex}", SALES_DATA.struct(), "sale_date").create()
     table.declare(P.months_between(date(2023, 1, 1), date(2024, 1, 1)))
     return table
 
@@ -73,12 +75,19 @@ def test_manage_partitions(spark, as_of, dropped, created, left):
     assert {a for _, _, a in again} <= {"not found", "exists"}
 
 
-def test_dropped_month_comes_back_empty(spark):
+def stored_months(table) -> set[str]:
+    """Months for which the table has files on storage."""
+    return {f.split("sale_month=")[1][:10] for f in table.read().inputFiles()}
+
+
+def test_dropped_month_leaves_no_files_and_comes_back_empty(spark):
     table = table_of_2023(spark)
-    table.append(sales(spark, [(1, 1, 1, 1, Decimal("1.00"), date(2023, 1, 15))]))
+    table.append(sales(spark, [(m, 1, 1, 1, Decimal("1.00"), date(2023, m, 15)) for m in (1, 2)]))
+    folder = os.path.dirname(os.path.dirname(table.read().inputFiles()[0])).removeprefix("file:").replace("///", "/")
     table.drop([date(2023, 1, 1)])
+    assert stored_months(table) == {"2023-02-01"} and not os.path.exists(f"{folder}/sale_month=2023-01-01")
     table.declare([date(2023, 1, 1)])
-    assert table.read().count() == 0
+    assert [r["sale_id"] for r in table.read().collect()] == [2]
 
 
 def test_bcrypt_vector_and_salts(spark):
@@ -145,3 +154,46 @@ def test_drop_all_older_option(spark):
     assert [a for _, _, a in steps[:12]] == ["not found"] * 12
     assert [n for _, n, _ in steps[12:]] == [f"sales_data_2023_{m:02d}" for m in range(12, 0, -1)]
     assert table.read().count() == 0 and not table.declared_months()
+
+
+def test_partitioned_write_refuses_before_writing(spark, sf001):
+    written = partitions.partitioned_write(spark, sf001)
+    assert written.count() == spark.read.parquet(f"{sf001}/sales_data.parquet").count()
+    with pytest.raises(ConstraintViolation):
+        partitions.partitioned_write(spark, sf001, months=P.months_between(date(2023, 1, 1), date(2024, 1, 1)))
+    table = table_of_2023(spark)
+    table.append(sales(spark, [(1, 1, 1, 1, Decimal("1.00"), date(2023, 1, 15))]))
+    for day in (None, date(2024, 1, 1)):
+        with pytest.raises(ConstraintViolation):
+            table.append(sales(spark, [(2, 1, 1, 1, Decimal("1.00"), date(2023, 1, 15)), (3, 1, 1, 1, Decimal("1.00"), day)]))
+    assert [r["sale_id"] for r in table.read().collect()] == [1]
+    assert partitions.partitioned_write(spark, sf001, rows=sales(spark, [])).count() == 0
+
+
+def test_months_are_declared_once(spark, sf001):
+    made = partitions.create_month_partitions(spark, sf001, date(2030, 1, 1), date(2030, 4, 1)).collect()
+    assert [tuple(r) for r in made][0] == ("sales_data_2030_01", date(2030, 1, 1), date(2030, 2, 1)) and len(made) == 3
+    assert partitions.create_month_partitions(spark, sf001, date(2030, 1, 1), date(2030, 5, 1)).count() == 1
+
+
+def test_rollover_readmits_quarantined_sales_once(spark, tmp_path):
+    def row(sale_id, day, amount="1.00"):
+        return (sale_id, 1, 1, 1, Decimal(amount) if amount else None, day)
+
+    rows = [row(1, date(2023, 1, 9)), row(2, date(2023, 5, 9)), row(2, date(2023, 5, 9)), row(3, date(2024, 1, 9)),
+            row(3, date(2024, 1, 9)), row(4, date(2022, 12, 9)), row(5, date(2024, 1, 9), None), row(6, date(2024, 9, 9)),
+            row(7, None)]
+    source = f"{tmp_path}/rolled"
+    sales(spark, rows).write.parquet(f"{source}/sales_data.parquet")
+    for _ in range(2):  # a second run changes nothing
+        rolled = partitions.sales_table_rollover(spark, source)
+        assert sorted((r["sale_id"], r["sale_month"]) for r in rolled.collect()) == [
+            (2, date(2023, 5, 1)), (3, date(2024, 1, 1))]
+        assert stored_months(P.MonthPartitionedTable(
+            spark, JobContext(spark, source).catalog_table("sales_data_rolled"), SALES_DATA.struct(), "sale_date")) == {
+                "2023-05-01", "2024-01-01"}
+        waiting = partitions.sales_quarantine(spark, source, "sales_data_rolled").collect()
+        assert sorted((r["sale_id"], r["reason"]) for r in waiting) == [
+            (4, "undeclared month"), (5, "null column"), (6, "undeclared month"), (7, "null column")]
+    later = partitions.sales_table_rollover(spark, source, date(2024, 8, 1))
+    assert sorted(r["sale_id"] for r in later.collect()) == [3, 6]
