@@ -1,13 +1,13 @@
 """Join documents whose word n-gram sets are similar (Jaccard), and group what is linked.
 
-All n-grams have one global order, that of their hashes.  The order is cut into fragments, more for
-larger sets, such that two similar sets must agree on at least one whole fragment: they can't differ
-in all.  Sets that share a fragment are candidates.  A candidate pair's overlap is then counted
-fragment by fragment, each apart from the others, and summed per pair, which gives the exact Jaccard
-similarity.
-
-Copies with equal sets are one node throughout.  In a group of near copies, all members are compared
-with the most typical one first.  Two members that this leaves apart can only be similar if they share
+All n-grams have one global order that starts with the rare ones, so passages that many unlike texts
+share come last.  Two similar sets must share one of the n-grams that come first in each: they can't
+differ in all.  Sets that do so are candidates.  For the overlap of a candidate pair the n-grams are cut
+into fragments; each is counted apart from the others, and the counts are summed per pair, which gives the
+exact Jaccard similarity.
+
+Copies with equal sets are one node throughout.  Few sets that share an n-gram are all compared with each
+other.  In a larger group of near copies, all members are compared with the most typical one first.  Two members that this leaves apart can only be similar if they share
 an n-gram that the typical one lacks, or if one is enough smaller than it; only such pairs are compared
 themselves.  So no link between groups is lost, and no group is expanded into all its pairs.
 """
@@ -15,17 +15,20 @@ themselves.  So no link between groups is lost, and no group is expanded into al
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.storage import written
-from starmart.llm.words import mix, row_slices, word_hashes
+from starmart.llm.words import distinct, mix, row_slices, word_hashes
 
-#: Fragments beyond the differences that similar sets can have.
-SPARE = 2
+#: An n-gram counts as common once so many sets of one batch hold it; the most common ones are listed (8 MB).
+COMMON, MOST_COMMON = 3, 500_000
+#: So many sets that share an n-gram are all compared with each other; of more, each meets a typical one first.
+FEW = 8
 #: Ranges of the n-gram order in which overlaps are counted apart.
 PARTS = 8
 #: Bits of the map of candidate sets that every task gets (2 MB); it only saves work.
@@ -42,7 +45,7 @@ def ngram_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             grams = mix(grams + hashes[k:k + count])
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             if b - a >= words:
-                yield np.unique(grams[a:b - words + 1])
+                yield distinct(grams[a:b - words + 1])
             elif b > a:
                 short = np.uint64(b - a)
                 for h in hashes[a:b]:
@@ -57,43 +60,44 @@ def set_key(grams: np.ndarray) -> int:
     return int(mix(np.array([mix(grams).sum(dtype=np.uint64) + np.uint64(len(grams))]))[0].astype(np.int64))
 
 
-class SizeBands:
-    """Bands of set sizes such that similar sets are in one band or in neighbouring ones."""
-
-    def __init__(self, percent: int):
-        self.percent = percent
-        self.first = [1]
-
-    def band(self, size: int) -> int:
-        while self.first[-1] <= size:
-            self.first.append(self.first[-1] * 100 // self.percent + 1)
-        return int(np.searchsorted(self.first, size, side="right")) - 1
-
-    def fragments(self, band: int) -> int:
-        """One more than the differences that two similar sets of at most the band's sizes can have."""
-        most = self.first[band] * 100 // self.percent
-        return 2 * most * (100 - self.percent) // (100 + self.percent) + 1 + SPARE
-
-    def signatures(self, grams: np.ndarray) -> np.ndarray:
-        """Hashes of the set's fragments, for its own band and for the next."""
-        own = self.band(len(grams))
-        self.band(self.first[own + 1])
-        found = []
-        for band in (own, own + 1):
-            n = self.fragments(band)
-            if n == 1 + SPARE:
-                found.append(np.array([mix(grams).sum(dtype=np.uint64) + np.uint64(band)]))
-                continue
-            # The upper half of a hash is enough to find its place in the order.
-            place = ((grams >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
-            starts = np.flatnonzero(np.diff(place, prepend=-1))
-            sums = np.add.reduceat(mix(grams), starts)
-            used = place[starts]
-            if n - len(used) > SPARE:  # so many empty fragments may be all that two sets agree on
-                empty = np.setdiff1d(np.arange(n), used)
-                used, sums = np.append(used, empty), np.append(sums, np.zeros(len(empty), np.uint64))
-            found.append(sums + mix(np.uint64(band << 32) + used.astype(np.uint64)))
-        return mix(np.concatenate(found)).astype(np.int64)
+@dataclass(frozen=True)
+class GramOrder:
+    """One order of all n-grams: those found in few sets first, then by hash.
+
+    ``common`` are sorted n-grams that many sets hold and ``holders`` says how many; all others count as
+    rare.  Any such list gives right results, as the order only has to be the same for all sets.
+    """
+
+    common: np.ndarray
+    holders: np.ndarray
+
+    def first(self, grams: np.ndarray, percent: int) -> np.ndarray:
+        """The n-grams that come first in a set: one more than a similar set can lack."""
+        enough = len(grams) - -(-len(grams) * percent // 100) + 1
+        if not len(self.common):
+            return grams[:enough]
+        place = np.minimum(np.searchsorted(self.common, grams), len(self.common) - 1)
+        holders = np.where(self.common[place] == grams, self.holders[place], 0)
+        return grams[np.argsort(holders, kind="stable")[:enough]]
+
+
+def _gram_order(docs: DataFrame, words: int) -> GramOrder:
+    """Find the n-grams that many different sets hold."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = {set_key(g): g for g in ngram_sets(batch["text"], words) if len(g)}
+            grams = np.sort(np.concatenate([np.zeros(0, np.uint64), *sets.values()]))
+            starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
+            holders = np.diff(np.append(starts, len(grams)))
+            often = holders >= COMMON
+            yield pa.RecordBatch.from_arrays([pa.array(grams[starts][often].astype(np.int64)), pa.array(holders[often])],
+                                             ["gram", "n"])
+
+    found = (docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+             .orderBy(F.desc("n"), "gram").limit(MOST_COMMON).toPandas())
+    grams, holders = found["gram"].to_numpy(np.int64).astype(np.uint64), found["n"].to_numpy(np.int64)
+    order = np.argsort(grams)
+    return GramOrder(grams[order], holders[order])
 
 
 def _rows(docs: DataFrame, words: int) -> DataFrame:
@@ -112,23 +116,34 @@ def _rows(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``fragment`` and ``set`` for every fragment that several sets share."""
+    """``fragment``, ``set`` and its ``size`` for every n-gram that comes first in several sets, and how many, ``n``."""
+    order = _gram_order(docs, words)
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands = SizeBands(percent)
         for batch in batches:
-            seen, signatures, keys = set(), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            seen, rows = set(), [(np.zeros(0, np.uint64), 0, 0)]
             for grams in ngram_sets(batch["text"], words):
                 if len(grams) and (key := set_key(grams)) not in seen:
                     seen.add(key)
-                    signatures.append(bands.signatures(grams))
-                    keys.append(np.full(len(signatures[-1]), key))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(signatures)), pa.array(np.concatenate(keys))],
-                                             ["fragment", "set"])
+                    rows.append((order.first(grams, percent), key, len(grams)))
+            counts = [len(first) for first, _, _ in rows]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([first for first, _, _ in rows]).astype(np.int64)),
+                 pa.array(np.repeat(np.array([key for _, key, _ in rows], np.int64), counts)),
+                 pa.array(np.repeat(np.array([size for _, _, size in rows], np.int64), counts))],
+                ["fragment", "set", "size"])
+
+    signed = written(docs.select("text").mapInArrow(sign, "fragment long, set long, size long"), "first")
+    several = (signed.groupBy("fragment").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.count("*").alias("n"))
+               .where("low < high").select("fragment", "n"))
+    return signed.join(several, "fragment").distinct()
+
 
-    alike = Window.partitionBy("fragment")
-    return (docs.select("text").mapInArrow(sign, "fragment long, set long")
-            .withColumns({"low": F.min("set").over(alike), "high": F.max("set").over(alike)})
-            .where("low < high").select("fragment", "set").distinct())
+def _few_pairs(shared: DataFrame, percent: int) -> DataFrame:
+    """All pairs within small groups, if the sizes of the sets allow them to be similar."""
+    a, b = (shared.select("fragment", F.col("set").alias(side), F.col("size").alias(f"size_{side}")) for side in "ab")
+    alike = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    return a.join(b, "fragment").where((F.col("a") < F.col("b")) & alike).select("a", "b").distinct()
 
 
 def _parts(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -263,20 +278,26 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
     Rows linked by a Jaccard similarity of ``percent`` hundredths or more, directly or through others,
     share ``group``.  It is null for null texts and texts without words, which link with nothing.
-    Repeated rows each keep their row and share a group.
+    Repeated rows each keep their row and share a group; columns named ``n_ngrams`` or ``group`` are replaced.
     """
-    rows = written(_rows(docs, words), "sets")
+    kept = [c for c in docs.columns if c not in ("text", "n_ngrams", "group")]
+    held = docs.select(F.struct(F.lit(0).alias("_"), *kept).alias("row"), "text")  # so that no name can clash
+    rows = written(_rows(held, words), "sets")
     shared = written(_candidates(docs, words, percent), "fragments")
-    parts = written(_parts(docs, shared.select("set").distinct(), words), "parts")
-    compared = written(_overlaps(_typical_pairs(shared), parts, percent), "compared")
+    few = written(_few_pairs(shared.where(F.col("n") <= FEW), percent), "few")
+    typical = written(_typical_pairs(shared.where(F.col("n") > FEW).select("fragment", "set")), "typical")
+    both = few.union(typical)
+    parts = written(_parts(docs, both.select(F.col("a").alias("set")).union(both.select("b")).distinct(), words), "parts")
+    compared = written(_overlaps(typical, parts, percent), "compared")
     enough = _similar(percent, F.col("shared"), F.col("size_a") + F.col("size_b"))
-    links = compared.where(enough).select("a", "b")
+    links = written(compared.where(enough).select("a", "b")
+                    .union(_overlaps(few, parts, percent).where(enough).select("a", "b")), "similar")
     roots = connect(links)
     more = written(_left_apart(compared, roots, percent), "apart")
     if not more.isEmpty():
         roots = connect(links.union(_overlaps(more, parts, percent).where(enough).select("a", "b")))
     return (rows.join(roots, F.col("set") == F.col("node"), "left")
-            .withColumn("group", F.coalesce("root", "set")).drop("set", "node", "root"))
+            .select(*[F.col("row")[c].alias(c) for c in kept], "n_ngrams", F.coalesce("root", "set").alias("group")))
 
 
 def component_report(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:

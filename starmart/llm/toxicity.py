@@ -31,6 +31,8 @@ STEPS = 40
 TOLERANCE = 1e-5
 #: Parts of a gradient that are summed apart from each other.
 BLOCKS = 32
+#: Texts whose slots a task unpacks at a time.
+FIT_ROWS = 250
 #: Labels are sent to all executors if they are no more than this (some 20 MB); more are joined by a shuffle.
 FEW_LABELS = 1_000_000
 
@@ -127,7 +129,7 @@ def _fit(texts: DataFrame, ratios: np.ndarray, n_toxic: int, n: int) -> tuple[np
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(size * BLOCKS)  # the slots' gradient, then that of the bias, then the loss
-            for batch in batches:
+            for batch in (b.slice(i, FIT_ROWS) for b in batches for i in range(0, len(b), FIT_ROWS)):
                 labels = batch["toxic"].to_numpy()
                 rows, columns = unpack_slots(batch["found"])
                 odds = np.bincount(rows, effects[columns], len(labels)) + bias
