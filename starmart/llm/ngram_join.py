@@ -19,8 +19,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from starmart.llm.storage import written
 from starmart.llm.words import distinct, mix, row_slices, word_hashes
@@ -29,6 +30,8 @@ from starmart.llm.words import distinct, mix, row_slices, word_hashes
 COMMON, MOST_COMMON = 3, 500_000
 #: So many sets that share an n-gram are all compared with each other; of more, each meets a typical one first.
 FEW = 8
+#: Buckets in which the n-grams of every set are counted, for a bound on what two sets can share.
+BUCKET_BITS = 8
 #: Ranges of the n-gram order in which overlaps are counted apart.
 PARTS = 8
 #: Bits of the map of candidate sets that every task gets (2 MB); it only saves work.
@@ -101,17 +104,22 @@ def _gram_order(docs: DataFrame, words: int) -> GramOrder:
 
 
 def _rows(docs: DataFrame, words: int) -> DataFrame:
-    """The columns of ``docs`` but ``text``, with the size and the key of the text's set."""
+    """The columns of ``docs`` but ``text``, with the size, the key and the n-grams by bucket of the text's set."""
     kept = [c for c in docs.columns if c != "text"]
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(len(g), set_key(g) if len(g) else None) for g in ngram_sets(batch["text"], words)]
+            sets = [(len(g), set_key(g) if len(g) else None,
+                     np.bincount((g >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=1 << BUCKET_BITS))
+                    for g in ngram_sets(batch["text"], words)]
+            counts = np.concatenate([np.zeros(0, np.int32), *(c.astype(np.int32) for _, _, c in sets)])
+            ends = np.arange(len(sets) + 1, dtype=np.int32) << BUCKET_BITS
             yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in kept), pa.array([n for n, _ in sets], pa.int64()),
-                 pa.array([k for _, k in sets], pa.int64())], [*kept, "n_ngrams", "set"])
+                [*(batch[c] for c in kept), pa.array([n for n, _, _ in sets], pa.int64()),
+                 pa.array([k for _, k, _ in sets], pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(counts))],
+                [*kept, "n_ngrams", "set", "buckets"])
 
-    schema = docs.select(*kept).schema.add("n_ngrams", "long").add("set", "long")
+    schema = docs.select(*kept).schema.add("n_ngrams", "long").add("set", "long").add("buckets", ArrayType(IntegerType()))
     return docs.mapInArrow(name, schema)
 
 
@@ -133,17 +141,28 @@ def _candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
                  pa.array(np.repeat(np.array([size for _, _, size in rows], np.int64), counts))],
                 ["fragment", "set", "size"])
 
-    signed = written(docs.select("text").mapInArrow(sign, "fragment long, set long, size long"), "first")
-    several = (signed.groupBy("fragment").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.count("*").alias("n"))
-               .where("low < high").select("fragment", "n"))
-    return signed.join(several, "fragment").distinct()
+    # One shuffle: n-grams of a single set, by far the most, go no further.
+    alike = Window.partitionBy("fragment")
+    return (docs.select("text").mapInArrow(sign, "fragment long, set long, size long")
+            .withColumns({"low": F.min("set").over(alike), "high": F.max("set").over(alike), "n": F.count("*").over(alike)})
+            .where("low < high").select("fragment", "set", "size", "n").distinct())
 
 
-def _few_pairs(shared: DataFrame, percent: int) -> DataFrame:
-    """All pairs within small groups, if the sizes of the sets allow them to be similar."""
+def _few_pairs(shared: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """All pairs within small groups that can be similar by the sizes of their sets and by the counts of their buckets.
+
+    Two sets share at most the smaller of their counts in each bucket.
+    """
     a, b = (shared.select("fragment", F.col("set").alias(side), F.col("size").alias(f"size_{side}")) for side in "ab")
     alike = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-    return a.join(b, "fragment").where((F.col("a") < F.col("b")) & alike).select("a", "b").distinct()
+    pairs = written(a.join(b, "fragment").where((F.col("a") < F.col("b")) & alike)
+                    .select("a", "b", "size_a", "size_b").distinct(), "near")
+    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+    counts = rows.select("set", "buckets").join(wanted, "set", "left_semi").dropDuplicates(["set"])
+    for side in "ab":
+        pairs = pairs.join(counts.select(F.col("set").alias(side), F.col("buckets").alias(f"buckets_{side}")), side)
+    most = F.aggregate(F.zip_with("buckets_a", "buckets_b", lambda a, b: F.least(a, b)), F.lit(0), lambda total, n: total + n)
+    return pairs.where(_similar(percent, most, F.col("size_a") + F.col("size_b"))).select("a", "b")
 
 
 def _parts(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -284,7 +303,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     held = docs.select(F.struct(F.lit(0).alias("_"), *kept).alias("row"), "text")  # so that no name can clash
     rows = written(_rows(held, words), "sets")
     shared = written(_candidates(docs, words, percent), "fragments")
-    few = written(_few_pairs(shared.where(F.col("n") <= FEW), percent), "few")
+    few = written(_few_pairs(shared.where(F.col("n") <= FEW), rows, percent), "few")
     typical = written(_typical_pairs(shared.where(F.col("n") > FEW).select("fragment", "set")), "typical")
     both = few.union(typical)
     parts = written(_parts(docs, both.select(F.col("a").alias("set")).union(both.select("b")).distinct(), words), "parts")
