@@ -9,7 +9,8 @@ exact Jaccard similarity.
 Copies with equal sets are one node throughout.  Few sets that share an n-gram are all compared with each
 other.  In a larger group of near copies, all members are compared with the most typical one first.  Two members that this leaves apart can only be similar if they share
 an n-gram that the typical one lacks, or if one is enough smaller than it; only such pairs are compared
-themselves.  So no link between groups is lost, and no group is expanded into all its pairs.
+themselves.  So no link between groups is lost, and no group is expanded into all its pairs.  Larger groups are
+parted by the size of their sets beforehand, as sets of very different sizes can't be similar.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,8 +32,9 @@ from starmart.llm.words import distinct, mix, row_slices, word_hashes
 COMMON, MOST_COMMON = 3, 500_000
 #: So many sets that share an n-gram are all compared with each other; of more, each meets a typical one first.
 FEW = 8
-#: Buckets in which the n-grams of every set are counted, for a bound on what two sets can share.
-BUCKET_BITS = 8
+#: The n-grams of every set are counted in 2 to the power of this many buckets, or in more so that a bucket holds
+#: about ``BUCKET_LOAD``; this gives a bound on what two sets can share.
+BUCKET_BITS, BUCKET_LOAD = 8, 4
 #: Ranges of the n-gram order in which overlaps are counted apart.
 PARTS = 8
 #: Bits of the map of candidate sets that every task gets (2 MB); it only saves work.
@@ -103,17 +106,27 @@ def _gram_order(docs: DataFrame, words: int) -> GramOrder:
     return GramOrder(grams[order], holders[order])
 
 
+def bucket_counts(grams: np.ndarray) -> np.ndarray:
+    """How many n-grams of a set fall into each of equal ranges of hashes; larger sets have more ranges."""
+    bits = max(BUCKET_BITS, (len(grams) // BUCKET_LOAD).bit_length())
+    return np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.int32)
+
+
+def most_shared(a: np.ndarray, b: np.ndarray) -> int:
+    """The most n-grams that two sets with these bucket counts can share: the smaller count of each bucket."""
+    least = min(len(a), len(b))
+    return int(np.minimum(a.reshape(least, -1).sum(1), b.reshape(least, -1).sum(1)).sum())
+
+
 def _rows(docs: DataFrame, words: int) -> DataFrame:
     """The columns of ``docs`` but ``text``, with the size, the key and the n-grams by bucket of the text's set."""
     kept = [c for c in docs.columns if c != "text"]
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(len(g), set_key(g) if len(g) else None,
-                     np.bincount((g >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=1 << BUCKET_BITS))
-                    for g in ngram_sets(batch["text"], words)]
-            counts = np.concatenate([np.zeros(0, np.int32), *(c.astype(np.int32) for _, _, c in sets)])
-            ends = np.arange(len(sets) + 1, dtype=np.int32) << BUCKET_BITS
+            sets = [(len(g), set_key(g) if len(g) else None, bucket_counts(g)) for g in ngram_sets(batch["text"], words)]
+            counts = np.concatenate([np.zeros(0, np.int32), *(c for _, _, c in sets)])
+            ends = np.cumsum([0, *(len(c) for _, _, c in sets)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in kept), pa.array([n for n, _, _ in sets], pa.int64()),
                  pa.array([k for _, k, _ in sets], pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(counts))],
@@ -148,6 +161,19 @@ def _candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
             .where("low < high").select("fragment", "set", "size", "n").distinct())
 
 
+def _by_size(shared: DataFrame, percent: int) -> DataFrame:
+    """Part the sets that share an n-gram by size, as ``_candidates`` returns them.
+
+    Ranges overlap: every set is in two, and two sets whose sizes allow them to be similar meet in at least one.
+    """
+    # A little wider than the largest ratio of two similar sets, so that rounding can't part them.
+    step = F.floor(F.log("size") / F.lit(1.001 * np.log(100 / percent))) if percent < 100 else F.col("size")
+    ranges = shared.select("fragment", "set", "size", F.explode(F.array(step, step + 1)).alias("range"))
+    several = ranges.groupBy("fragment", "range").agg(F.count("*").alias("n")).where("n > 1")
+    return (ranges.join(several, ["fragment", "range"])
+            .select(F.xxhash64("fragment", "range").alias("fragment"), "set", "size", "n"))
+
+
 def _few_pairs(shared: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """All pairs within small groups that can be similar by the sizes of their sets and by the counts of their buckets.
 
@@ -161,8 +187,13 @@ def _few_pairs(shared: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     counts = rows.select("set", "buckets").join(wanted, "set", "left_semi").dropDuplicates(["set"])
     for side in "ab":
         pairs = pairs.join(counts.select(F.col("set").alias(side), F.col("buckets").alias(f"buckets_{side}")), side)
-    most = F.aggregate(F.zip_with("buckets_a", "buckets_b", lambda a, b: F.least(a, b)), F.lit(0), lambda total, n: total + n)
-    return pairs.where(_similar(percent, most, F.col("size_a") + F.col("size_b"))).select("a", "b")
+
+    @F.pandas_udf("long")
+    def most(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([most_shared(x, y) for x, y in zip(a, b, strict=True)], dtype="int64")
+
+    return (pairs.where(_similar(percent, most("buckets_a", "buckets_b"), F.col("size_a") + F.col("size_b")))
+            .select("a", "b"))
 
 
 def _parts(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -303,8 +334,10 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     held = docs.select(F.struct(F.lit(0).alias("_"), *kept).alias("row"), "text")  # so that no name can clash
     rows = written(_rows(held, words), "sets")
     shared = written(_candidates(docs, words, percent), "fragments")
-    few = written(_few_pairs(shared.where(F.col("n") <= FEW), rows, percent), "few")
-    typical = written(_typical_pairs(shared.where(F.col("n") > FEW).select("fragment", "set")), "typical")
+    ranges = written(_by_size(shared.where(F.col("n") > FEW), percent), "ranges")
+    small = shared.where(F.col("n") <= FEW).union(ranges.where(F.col("n") <= FEW))
+    few = written(_few_pairs(small, rows, percent), "few")
+    typical = written(_typical_pairs(ranges.where(F.col("n") > FEW).select("fragment", "set")), "typical")
     both = few.union(typical)
     parts = written(_parts(docs, both.select(F.col("a").alias("set")).union(both.select("b")).distinct(), words), "parts")
     compared = written(_overlaps(typical, parts, percent), "compared")
