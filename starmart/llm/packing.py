@@ -43,18 +43,23 @@ def _byte_letters() -> dict[str, int]:
 
 @lru_cache(maxsize=2)
 def _encoders(path: str):
-    """Two encoders with one vocabulary: a fast one, and one that takes texts of any shape."""
+    """Two encoders with one vocabulary, a fast one and one that takes any text, and the special tokens' texts.
+
+    Only the second finds special tokens that are written out in a text.
+    """
     import tiktoken
     from tokenizers import Tokenizer
 
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        content = json.load(file)
+    vocabulary = content["model"]["vocab"]
+    special = tuple(token["content"] for token in content.get("added_tokens") or ())
     letters = _byte_letters()
     ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if set(token) <= letters.keys()}
-    ranks.pop(b"<|endoftext|>", None)
-    plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    return tiktoken.Encoding("bytes", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={}), plain
+    for token in special:
+        ranks.pop(token.encode(), None)
+    fast = tiktoken.Encoding("bytes", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+    return fast, Tokenizer.from_file(path), special
 
 
 def _has_long_run(text: str) -> bool:
@@ -65,9 +70,10 @@ def _has_long_run(text: str) -> bool:
 
 def encode(text: str | None, path: str) -> np.ndarray:
     """Token ids of a text, the end of text included."""
-    fast, plain = _encoders(path)
+    fast, plain, special = _encoders(path)
     text = text or ""
-    ids = plain.encode(text, add_special_tokens=False).ids if _has_long_run(text) else fast.encode_ordinary(text)
+    slow = _has_long_run(text) or any(token in text for token in special)
+    ids = plain.encode(text, add_special_tokens=False).ids if slow else fast.encode_ordinary(text)
     return np.array([*ids, END_OF_TEXT], "<u4")
 
 
