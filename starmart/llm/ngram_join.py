@@ -7,7 +7,8 @@ into fragments; each is counted apart from the others, and the counts are summed
 exact Jaccard similarity.
 
 Copies with equal sets are one node throughout.  Few sets that share an n-gram are all compared with each
-other.  In a larger group of near copies, all members are compared with the most typical one first.  Two members that this leaves apart can only be similar if they share
+other, unless larger groups link them already.  In a larger group of near copies, all members are compared
+with the most typical one first.  Two members that this leaves apart can only be similar if they share
 an n-gram that the typical one lacks, or if one is enough smaller than it; only such pairs are compared
 themselves.  So no link between groups is lost, and no group is expanded into all its pairs.  Larger groups are
 parted by the size of their sets beforehand, as sets of very different sizes can't be similar.
@@ -174,13 +175,18 @@ def _by_size(shared: DataFrame, percent: int) -> DataFrame:
             .select(F.xxhash64("fragment", "range").alias("fragment"), "set", "size", "n"))
 
 
-def _few_pairs(shared: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+def _few_pairs(shared: DataFrame, rows: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """All pairs within small groups that can be similar by the sizes of their sets and by the counts of their buckets.
 
-    Two sets share at most the smaller of their counts in each bucket.
+    Two sets share at most the smaller of their counts in each bucket.  Sets already linked with each other by
+    ``roots`` aren't paired again.
     """
-    a, b = (shared.select("fragment", F.col("set").alias(side), F.col("size").alias(f"size_{side}")) for side in "ab")
-    alike = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    linked = (shared.join(roots, F.col("set") == F.col("node"), "left")
+              .select("fragment", "set", "size", F.coalesce("root", "set").alias("root")))
+    a, b = (linked.select("fragment", *[F.col(c).alias(f"{c}_{side}") for c in ("size", "root")], F.col("set").alias(side))
+            for side in "ab")
+    alike = ((F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
+             & (F.col("root_a") != F.col("root_b")))
     pairs = written(a.join(b, "fragment").where((F.col("a") < F.col("b")) & alike)
                     .select("a", "b", "size_a", "size_b").distinct(), "near")
     wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
@@ -335,19 +341,21 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     rows = written(_rows(held, words), "sets")
     shared = written(_candidates(docs, words, percent), "fragments")
     ranges = written(_by_size(shared.where(F.col("n") > FEW), percent), "ranges")
-    small = shared.where(F.col("n") <= FEW).union(ranges.where(F.col("n") <= FEW))
-    few = written(_few_pairs(small, rows, percent), "few")
-    typical = written(_typical_pairs(ranges.where(F.col("n") > FEW).select("fragment", "set")), "typical")
-    both = few.union(typical)
-    parts = written(_parts(docs, both.select(F.col("a").alias("set")).union(both.select("b")).distinct(), words), "parts")
-    compared = written(_overlaps(typical, parts, percent), "compared")
     enough = _similar(percent, F.col("shared"), F.col("size_a") + F.col("size_b"))
-    links = written(compared.where(enough).select("a", "b")
-                    .union(_overlaps(few, parts, percent).where(enough).select("a", "b")), "similar")
+
+    def parts_of(pairs: DataFrame) -> DataFrame:
+        return written(_parts(docs, pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct(), words), "parts")
+
+    typical = written(_typical_pairs(ranges.where(F.col("n") > FEW).select("fragment", "set")), "typical")
+    compared = written(_overlaps(typical, parts_of(typical), percent), "compared")
+    links = compared.where(enough).select("a", "b")
+    small = shared.where(F.col("n") <= FEW).union(ranges.where(F.col("n") <= FEW))
+    few = written(_few_pairs(small, rows, connect(links), percent), "few")
+    links = written(links.union(_overlaps(few, parts_of(few), percent).where(enough).select("a", "b")), "similar")
     roots = connect(links)
     more = written(_left_apart(compared, roots, percent), "apart")
     if not more.isEmpty():
-        roots = connect(links.union(_overlaps(more, parts, percent).where(enough).select("a", "b")))
+        roots = connect(links.union(_overlaps(more, parts_of(more), percent).where(enough).select("a", "b")))
     return (rows.join(roots, F.col("set") == F.col("node"), "left")
             .select(*[F.col("row")[c].alias(c) for c in kept], "n_ngrams", F.coalesce("root", "set").alias("group")))
 
