@@ -1,10 +1,11 @@
 """Extract the main text of web pages by labelling their text blocks with a minimum cut.
 
-A page is cut into text blocks.  A classifier says for each block how likely it is content; that,
-with the names of the elements around it, becomes the block's capacity towards the source (content)
-or the sink (boilerplate).  Neighbouring blocks and blocks of one parent element are tied by edges, so
-the minimum cut labels whole regions instead of single blocks.  The classifier learns from blocks
-whose elements already tell what they are, and so also judges pages built of plain ``div``s.
+A page is cut into text blocks.  For each block a classifier adds up what its text and the names of the
+elements around it say: the logarithm of the odds that it is content.  That becomes the block's capacity
+towards the source (content) or the sink (boilerplate).  Neighbouring blocks and blocks of one parent
+element are tied by edges, so the minimum cut labels whole regions instead of single blocks, and can
+overrule a misleading name.  What texts say is learnt from blocks whose elements tell what they hold, so
+pages built of plain ``div``s are judged as well.
 """
 
 from __future__ import annotations
@@ -40,49 +41,74 @@ _CONTAINERS = {"article", "aside", "blockquote", "body", "details", "dialog", "d
 _CONTENT_TAGS = {"article", "main"}
 _OTHER_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 _CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story"}
-_OTHER_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-                "consent", "cookie", "cookies", "disqus", "footer", "login", "menu", "modal", "nav", "navbar",
-                "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promoted", "related", "reply",
-                "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
-                "toolbar", "widget"}
-
-#: Capacity of a block whose elements tell what it is, and of the ties between blocks.
-TOLD = 8.0
-NEXT_TO = 0.4
-SAME_PARENT = 0.4
+_OTHER_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "consent", "cookie",
+                "cookies", "footer", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
+                "pagination", "popup", "promo", "promoted", "related", "search", "share", "sharing", "sidebar",
+                "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+_COMMENT_NAMES = {"comment", "comments", "disqus", "replies", "reply"}
+#: Words that make a name the state of an element, such as "no-sidebar" or "share-enabled".
+_STATES = {"disabled", "enabled", "has", "hidden", "hide", "is", "no", "not", "off", "on", "show", "with", "without"}
+
+#: What names add to the logarithm of a block's odds to be content.  Comments read like articles, so
+#: only their names can tell them and no text outweighs those.
+CONTENT_NAMED = 2.5
+OTHER_NAMED = -3.5
+COMMENT_NAMED = -12.0
+#: Least and most that a block's text can add.
+TEXT_ODDS = (-6.0, 2.5)
+#: Capacity of the ties between blocks.
+NEXT_TO = 0.25
+SAME_PARENT = 0.25
 #: Pages to learn from; more are thinned out evenly by a hash of their text.
 SAMPLE = 2_000
 
 
 @dataclass
 class Block:
-    """``told`` is 1 inside elements that hold content, -1 inside others, 0 if no element tells."""
+    """``told`` is what the names of the elements around the text add to its odds; 0 if none tells."""
 
     text: str
-    told: int
+    told: float
     parent: int
     linked: float
     heading: bool
 
 
-def _tells(tag: str, attributes: str, inside: int) -> int:
-    """What an element says of its text; ``inside`` is what the elements around it say."""
-    names = set()
-    if "=" in attributes:
+def _tells(tag: str, attributes: str, inside: float) -> float:
+    """What an element says of its text; ``inside`` is what the elements around it say.
+
+    An element that says nothing passes on what those around it say.  Names of both kinds cancel each other
+    out, as do an article and something else around it; then only the text and its ties decide.
+    """
+    content = other = comment = False
+    if "=" in attributes and tag != "body":
         for match in _NAMES.finditer(attributes):
-            names.update(part.lower() for part in _NAME_PARTS.findall(match[1] or match[2] or match[3] or ""))
-    if tag in _OTHER_TAGS or (names & _OTHER_NAMES and tag not in ("body", "article", "main")):
-        return -1
-    if tag in _CONTENT_TAGS or (names & _CONTENT_NAMES and inside >= 0 and tag != "body"):
-        return 1
-    return -1 if tag == "header" and inside <= 0 else inside
+            for name in (match[1] or match[2] or match[3] or "").split():
+                parts = {part.lower() for part in _NAME_PARTS.findall(name)}
+                if parts & _STATES:
+                    continue
+                if parts & _COMMENT_NAMES:
+                    comment = True
+                elif parts & _OTHER_NAMES:
+                    other = True
+                elif parts & _CONTENT_NAMES:
+                    content = True
+    if comment or inside <= COMMENT_NAMED:
+        return COMMENT_NAMED
+    if tag in _OTHER_TAGS or (tag == "header" and inside <= 0):
+        return OTHER_NAMED
+    if tag in _CONTENT_TAGS:
+        content, other = True, other or inside < 0
+    if other:
+        return 0.0 if content else OTHER_NAMED
+    return CONTENT_NAMED if content and inside >= 0 else inside
 
 
 def cut_blocks(page: str | None) -> list[Block]:
     """The text blocks of a page in order, character references decoded and white space joined."""
     page = page or ""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, int]] = [("", 0, 0)]  # open elements: tag, what it tells, number
+    stack: list[tuple[str, float, int]] = [("", 0.0, 0)]  # open elements: tag, what it tells, number
     parts: list[str] = []
     in_link = linked = heading = number = at = 0
 
@@ -164,7 +190,7 @@ def cut_blocks(page: str | None) -> list[Block]:
 def _features(block: Block) -> list[float]:
     text = block.text
     words = text.count(" ") + 1
-    return [1.0, min(np.log1p(words), 5.0) / 5, block.linked, float(block.heading), float(text[-1] in ".!?:;\"'"),
+    return [1.0, min(np.log1p(words), 5.0) / 5, 0.0 if block.heading else block.linked, float(block.heading), float(text[-1] in ".!?:;\"'"),
             min(len(text) / words, 20) / 20, min(sum(map(text.count, "|©»›•·")), 3) / 3]
 
 
@@ -235,7 +261,7 @@ def main_text(page: str | None, weights: np.ndarray) -> str:
     if not blocks:
         return ""
     odds = np.array([_features(b) for b in blocks]) @ weights
-    pull = [TOLD * b.told if b.told else float(o) for b, o in zip(blocks, odds, strict=True)]
+    pull = [b.told + float(o) for b, o in zip(blocks, np.clip(odds, *TEXT_ODDS), strict=True)]
     if min(pull) < 0 < max(pull):
         ties, last = [], {}
         for i, block in enumerate(blocks):
