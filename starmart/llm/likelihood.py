@@ -4,8 +4,11 @@ The network sees the two words before and the two words after a place and predic
 document's score is the sum of the logarithms of these probabilities over all its words.
 
 Vocabulary and network are learnt from all documents.  Every task trains its own copy of the network
-on the documents it reads, hiding every fourth word; the copies are averaged, weighted by the words they
-saw, and the next round goes on from there.
+on the documents it reads, hiding every fourth word at a time until each has been hidden once; the copies
+are averaged, weighted by the words they saw, and the next round goes on from there.
+
+The network knows frequent words by numbers of their own and all others by numbers that they share.  A
+shared number's probability is divided among its words by how often each occurs in the corpus.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +28,11 @@ from starmart.llm.words import row_slices, word_hashes
 WINDOW = (-2, -1, 1, 2)
 #: A word's number has two digits of this base; the second is predicted knowing the first.
 BASE = 64
-#: The most frequent words have their own numbers; all others share the remaining ones by hash.
+#: The most frequent words have their own numbers; all others share the remaining ones, a power of two, by hash.
 OWN_NUMBERS = 3072
+SHARED = BASE * BASE - OWN_NUMBERS
+#: At most so many words are sent to the tasks with their counts.  Rarer ones divide what is left of their number evenly.
+COUNTED = 1 << 18
 WIDTH = 16
 ROUNDS = 2
 HIDE_EVERY = 4
@@ -94,21 +101,62 @@ def _sum_by(places: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
     return places[starts], np.add.reduceat(values[order], starts)
 
 
+def hidden_places(n: int) -> Iterator[slice]:
+    """Parts of ``n`` places to hide together: each place once, never with the ones next to it."""
+    step = BATCH * HIDE_EVERY
+    for start in range(0, n, step):
+        for first in range(start, min(start + HIDE_EVERY, n)):
+            yield slice(first, start + step, HIDE_EVERY)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """Hashes of the most frequent words, sorted."""
+    """Hashes of the words with their own numbers, sorted, and how the others divide the shared numbers.
+
+    ``counted`` are sorted hashes, ``shares`` the logarithms of their parts of their numbers; ``rest`` is
+    that of any other word, by shared number.
+    """
 
     own: np.ndarray
+    counted: np.ndarray
+    shares: np.ndarray
+    rest: np.ndarray
+
+    @classmethod
+    def of(cls, words: np.ndarray, counts: np.ndarray, rest_words: np.ndarray, rest_counts: np.ndarray) -> Vocabulary:
+        """From the counted words, and by shared number how many others there are and how often they occur.
+
+        One more occurrence of one more word is set aside in each number for words never seen.
+        """
+        order = np.lexsort((words, -counts))
+        own, shared = order[:OWN_NUMBERS], order[OWN_NUMBERS:]
+        shared = shared[np.argsort(words[shared])]
+        numbers = (words[shared] % np.uint64(SHARED)).astype(np.int64)
+        totals = np.bincount(numbers, counts[shared], SHARED) + rest_counts + 1
+        return cls(np.sort(words[own]), words[shared], np.log(counts[shared] / totals[numbers]),
+                   np.log((rest_counts + 1) / (rest_words + 1) / totals))
+
+    def log_shares(self, hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Logarithm of each word's part of its number's probability; 0 for words with their own."""
+        result = np.zeros(len(hashes))
+        shared = np.flatnonzero(numbers >= OWN_NUMBERS)
+        words = hashes[shared]
+        result[shared] = self.rest[numbers[shared] - OWN_NUMBERS]
+        if len(self.counted):
+            place = np.minimum(np.searchsorted(self.counted, words), len(self.counted) - 1)
+            found = self.counted[place] == words
+            result[shared[found]] = self.shares[place[found]]
+        return result
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        shared = OWN_NUMBERS + (hashes % np.uint64(BASE * BASE - OWN_NUMBERS)).astype(np.int64)
+        shared = OWN_NUMBERS + (hashes % np.uint64(SHARED)).astype(np.int64)
         if not len(self.own):
             return shared
         place = np.minimum(np.searchsorted(self.own, hashes), len(self.own) - 1)
         return np.where(self.own[place] == hashes, place, shared)
 
-    def windows(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For runs of rows: first row, each word's row, the numbers near each word, and its own number."""
+    def windows(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For runs of rows: first row, and each word's row, numbers near it, own number and hash."""
         edge = BASE * BASE
         for begin, end in row_slices(texts, 1 << 20):
             hashes, bounds = word_hashes(texts.slice(begin, end - begin))
@@ -120,7 +168,7 @@ class Vocabulary:
                 if len(words) > abs(step):
                     near[a, k] = np.where(rows[a] == rows[b], words[b], edge)
                 near[:, k] += k * (edge + 1)
-            yield begin, rows, near, words
+            yield begin, rows, near, words, hashes
 
 
 def learn_vocabulary(docs: DataFrame) -> Vocabulary:
@@ -130,9 +178,25 @@ def learn_vocabulary(docs: DataFrame) -> Vocabulary:
             words, counts = np.unique(word_hashes(batch["text"])[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.astype(np.int64)), pa.array(counts)], ["word", "n"])
 
-    top = (docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(OWN_NUMBERS).toPandas())
-    return Vocabulary(np.sort(top["word"].to_numpy(np.int64).astype(np.uint64)))
+    counts = (docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+              .persist(StorageLevel.DISK_ONLY))
+    # The least count of which at most COUNTED words are left, found from the number of words by size of count
+    size = F.floor(8 * F.log2("n"))
+    least, words = 0, 0
+    for row in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        words += row["count"]
+        if words > COUNTED:
+            least = row["size"] + 1
+            break
+    known = counts.where(size >= least).toPandas()
+    rest = (counts.where(size < least).groupBy(F.col("word").bitwiseAND(SHARED - 1).alias("number"))
+            .agg(F.count("*").alias("words"), F.sum("n").alias("n")).toPandas())
+    counts.unpersist()
+    rest_words, rest_counts = np.zeros(SHARED), np.zeros(SHARED)
+    rest_words[rest["number"].to_numpy(np.int64)] = rest["words"]
+    rest_counts[rest["number"].to_numpy(np.int64)] = rest["n"]
+    return Vocabulary.of(known["word"].to_numpy(np.int64).astype(np.uint64), known["n"].to_numpy(np.int64),
+                         rest_words, rest_counts)
 
 
 def _averaged(copies: DataFrame) -> np.ndarray | None:
@@ -165,11 +229,10 @@ def learn_network(docs: DataFrame, vocabulary: Vocabulary) -> Network:
             own = Network(start.copy())
             memory, trained = own.memory(), 0
             for batch in batches:
-                for _, _, near, words in vocabulary.windows(batch["text"]):
-                    for offset in range(0, len(words), BATCH * HIDE_EVERY):
-                        hidden = slice(offset, offset + BATCH * HIDE_EVERY, HIDE_EVERY)
+                for _, _, near, words, _ in vocabulary.windows(batch["text"]):
+                    for hidden in hidden_places(len(words)):
                         own.train(near[hidden], words[hidden], memory)
-                        trained += len(words[hidden])
+                    trained += len(words)
             if trained:
                 blocks = [own.values[i:i + BLOCK] for i in range(0, len(own.values), BLOCK)]
                 yield pa.RecordBatch.from_arrays(
@@ -194,11 +257,12 @@ def likelihood_report(docs: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sums, counts = np.zeros(len(batch)), np.zeros(len(batch), np.int64)
-            for first, rows, near, words in vocabulary.windows(batch["text"]):
+            for first, rows, near, words, hashes in vocabulary.windows(batch["text"]):
                 for i in range(0, len(words), BATCH):
                     some = slice(i, i + BATCH)
                     size = int(rows[some][-1]) + 1
-                    sums[first:first + size] += np.bincount(rows[some], network.log_probabilities(near[some], words[some]))
+                    logs = network.log_probabilities(near[some], words[some]) + vocabulary.log_shares(hashes[some], words[some])
+                    sums[first:first + size] += np.bincount(rows[some], logs)
                     counts[first:first + size] += np.bincount(rows[some])
             mean = pa.array(np.divide(sums, counts, out=np.zeros(len(batch)), where=counts > 0), mask=counts == 0)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts), pa.array(sums), mean],
