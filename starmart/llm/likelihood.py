@@ -57,7 +57,7 @@ class Network:
 
     def _forward(self, near: np.ndarray, words: np.ndarray):
         seen = np.ones((len(words), WIDTH + 1), np.float32)
-        seen[:, :WIDTH] = np.tanh(self.near[near].sum(axis=1))
+        seen[:, :WIDTH] = np.tanh(sum(self.near[near[:, k]] for k in range(len(WINDOW))))
         knowing = seen.copy()
         knowing[:, :WIDTH] += self.first[words // BASE]
         return seen, knowing, _softmax(seen @ self.out_first), _softmax(knowing @ self.out_second)
@@ -78,7 +78,7 @@ class Network:
         back = ((first @ self.out_first.T)[:, :WIDTH] + back_second) * (1 - seen[:, :WIDTH] ** 2)
         steps = ((self.out_first, slice(None), seen.T @ first), (self.out_second, slice(None), knowing.T @ second),
                  (self.first, *_sum_by(words // BASE, back_second)),
-                 (self.near, *_sum_by(near.ravel(), np.repeat(back, len(WINDOW), axis=0))))
+                 (self.near, *_sum_by(near.ravel(), back, len(WINDOW))))
         for (weights, places, gradient), squares in zip(steps, memory, strict=True):
             squares[places] += gradient ** 2
             weights[places] -= RATE * gradient / np.sqrt(squares[places] + 1e-6)
@@ -90,15 +90,17 @@ class Network:
 def _softmax(x: np.ndarray) -> np.ndarray:
     x -= x.max(axis=1, keepdims=True)
     np.exp(x, out=x)
-    x /= x.sum(axis=1, keepdims=True)
+    x /= x @ np.ones((x.shape[1], 1), x.dtype)
     return x
 
 
-def _sum_by(places: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _sum_by(places: np.ndarray, values: np.ndarray, repeat: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct places and the sum of their values, each of which stands for ``repeat`` places in a row."""
+    places = places.astype(np.uint16)  # short integers are sorted by their digits, in a fraction of the time
     order = np.argsort(places, kind="stable")
-    places = places[order]
+    places = places[order].astype(np.int64)
     starts = np.flatnonzero(np.diff(places, prepend=-1))
-    return places[starts], np.add.reduceat(values[order], starts)
+    return places[starts], np.add.reduceat(values[order // repeat], starts)
 
 
 def hidden_places(n: int) -> Iterator[slice]:
