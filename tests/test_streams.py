@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.jobs import history, partitions, statements, streams, warehouse
+from starmart.streaming import employee_sales, loads
 from tests.helpers import assert_same_rows
 
 
@@ -94,3 +96,23 @@ def test_replayed_batch_takes_the_place_of_the_first(spark):
         log.put(batch, rows)
     log.put(2, rows.limit(0))
     assert log.read().count() == 2
+
+
+@pytest.mark.parametrize("job, source, order", [
+    ("fact_sales_stream", "src_orderdetail", "orderid"), ("statement_stats_stream", "statement_log", "log_id")])
+def test_waiting_files_are_one_batch(spark, sf001, monkeypatch, job, source, order):
+    """Every batch reads whole tables, so a backlog must not pay for them once a file."""
+    batches, run = [], loads.run_to_end
+
+    def counted(stream, handler, checkpoint, stop_after_batches=None):
+        run(stream, lambda rows, batch_id: (batches.append(batch_id), handler(rows, batch_id)), checkpoint, stop_after_batches)
+
+    monkeypatch.setattr(loads, "run_to_end", counted)
+    monkeypatch.setattr(employee_sales, "run_to_end", counted)
+    path = {"lines_path" if job.startswith("sales_by") else "stream_path": split_source(spark, sf001, source, 3, order)}
+    spark.conf.set("spark.starmart.warehouse.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    try:
+        assert getattr(streams, job)(spark, sf001, **path).count() > 0
+    finally:
+        spark.conf.unset("spark.starmart.warehouse.dir")
+    assert len(batches) == 1
