@@ -40,10 +40,15 @@ class BatchLog:
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def keys(self, batch_id: int, column: str) -> DataFrame:
+        """The values of ``column`` in one batch."""
+        rows = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())]))
+        return rows.parquet(self.path).where(F.col("batch_id") == batch_id).select(column)
+
 
 def run(spark: SparkSession, changes_path: str, lines_path: str, lines_schema: T.StructType,
         staging: dict[str, DataFrame], employees: DataFrame, store: TableStore, checkpoint: str,
-        max_files_per_trigger: int = 1, stop_after_batches: int | None = None) -> DataFrame:
+        max_files_per_trigger: int | None = None, stop_after_batches: int | None = None) -> DataFrame:
     """Read both streams to the end and return the written table, which is current after every batch.
 
     ``staging`` holds the other staged sources as tables and ``employees`` the dimension that versions start from.
@@ -63,7 +68,6 @@ def run(spark: SparkSession, changes_path: str, lines_path: str, lines_schema: T
     initial = history.initialize(store.read("employees"), keyed=False)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         changes = batch.where("change is not null").select("change.*")
         lines = stage(batch.where("line is not null").select("line.*"), STAGING_ORDER_DETAILS)
         sold = (lines.join(store.read("orders"), "orderid").join(store.read("products"), "productid")
@@ -71,14 +75,14 @@ def run(spark: SparkSession, changes_path: str, lines_path: str, lines_schema: T
         changes_log.put(batch_id, changes)
         sales_log.put(batch_id, employee_sales.daily_sales(sold))
 
-        touched = changes.select("employeeid").union(sold.select("employeeid")).distinct().checkpoint()
+        touched = (changes_log.keys(batch_id, "employeeid").union(sales_log.keys(batch_id, "employeeid"))
+                   .distinct().checkpoint())
         all_changes, all_sales = (rows.join(touched, "employeeid", "left_semi") for rows in (changes_log.read(), sales_log.read()))
         versions = history.apply_changes(initial.join(touched, "employeeid", "left_semi"), all_changes, keyed=False)
         daily = all_sales.groupBy("employeeid", "orderdate").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
         kept = store.read(RESULT).join(touched, "employeeid", "left_anti")
         current = employee_sales.sales_by_version(versions, daily)
         store.publish([store.stage(RESULT, kept.select(*current.columns).unionByName(current))])
-        batch.unpersist()
 
     line = T.StructType(lines_schema.fields)
     changes = file_stream(spark, changes_path, CHANGE_SCHEMA, max_files_per_trigger).select(
