@@ -100,7 +100,7 @@ def test_replayed_batch_takes_the_place_of_the_first(spark):
 
 @pytest.mark.parametrize("job, source, order", [
     ("fact_sales_stream", "src_orderdetail", "orderid"), ("statement_stats_stream", "statement_log", "log_id"),
-    ("sales_data_stream_load", "sales_data", "sale_id"), 
+    ("sales_data_stream_load", "sales_data", "sale_id"), ("employee_history_stream", "employee_change", "change_id"),
     ("sales_by_employee_version_stream", "src_orderdetail", "orderid")])
 def test_waiting_files_are_one_batch(spark, sf001, monkeypatch, job, source, order):
     """Every batch reads whole tables, so a backlog must not pay for them once a file."""
