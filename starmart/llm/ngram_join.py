@@ -360,15 +360,31 @@ def component_report(docs: DataFrame, words: int = 3, percent: int = 90) -> Data
         "doc_id", F.col("n_ngrams").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"))
 
 
+def _bit(name: str) -> dict[str, Column]:
+    """The word of a bit map in which a name has its bit, and the bit's place there."""
+    place = F.shiftrightunsigned(F.xxhash64(name), 64 - MAP_BITS)
+    return {"_word": F.shiftright(place, 6), "_place": place.bitwiseAND(F.lit(63)).cast("int")}
+
+
 def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one row of each group, the one with the smallest id; texts without words all stay."""
+    """Keep one row of each group, the one with the smallest id; texts without words all stay.
+
+    Most rows are alone in their group.  A bit map of fixed size tells them from the others, so that only the
+    others are shuffled with their texts.  When many rows have company it lets more through; the join stays exact.
+    """
+    # Rows with equal ids and texts have one name; a null id adds nothing to it.
     digest = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
-    rows = written(similar_groups(docs.select("doc_id", digest.alias("digest"), "text"), words, percent), "groups")
-    gone = (rows.where("group is not null").groupBy("group")
-            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("first"))
-            .select("first.doc_id", "first.digest"))
-    stay = gone.union(rows.where("group is null").select("doc_id", "digest")).distinct() \
-        .select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
-    marked = docs.withColumn("_text_digest", digest)
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_digest") == F.col("_digest"))
-    return marked.join(stay, same, "left_semi").dropDuplicates(["doc_id", "_text_digest"]).drop("_text_digest")
+    named = docs.withColumn("_name", F.concat_ws(":", digest, F.col("doc_id").cast("string")))
+    rows = written(similar_groups(named.select("doc_id", "_name", "text"), words, percent)
+                   .withColumn("company", F.coalesce("group", F.xxhash64("_name"))), "groups")
+    several = rows.groupBy("company").agg(F.count("*").alias("n")).where("n > 1")
+    crowd = written(rows.join(several, "company", "left_semi").select("doc_id", "_name", "group"), "crowd")
+    first = (crowd.where("group is not null").groupBy("group")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_name")).getField("_name").alias("first")))
+    gone = crowd.join(first, "group").where("_name <> first").select("_name")
+    bits = crowd.select(*[c.alias(n) for n, c in _bit("_name").items()]).groupBy("_word").agg(
+        F.bit_or(F.expr("shiftleft(1L, _place)")).alias("_bits"))
+    marked = (named.withColumns(_bit("_name")).join(F.broadcast(written(bits, "bits")), "_word", "left")
+              .withColumn("_held", F.coalesce(F.expr("shiftrightunsigned(_bits, _place) & 1"), F.lit(0)) == 1))
+    held = marked.where("_held").join(gone, "_name", "left_anti").dropDuplicates(["_name"])
+    return marked.where(~F.col("_held")).select(*docs.columns).union(held.select(*docs.columns))
