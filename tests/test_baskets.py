@@ -7,6 +7,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.plans import baskets
 
@@ -37,3 +38,13 @@ def test_pairs_of_a_large_order_are_spread(spark):
     order = spark.createDataFrame([(1, p) for p in range(2000)], "orderid long, productid long")
     pairs = baskets.basket_pairs(order, 200)
     assert pairs.count() == 2000 * 1999 // 2 == pairs.distinct().count()
+
+
+def test_pairs_of_many_small_orders_are_spread(spark):
+    """The orders fit in one small partition, their pairs should not."""
+    orders = spark.createDataFrame([(o, p) for o in range(400) for p in range(50)], "orderid long, productid long")
+    pairs = baskets.basket_pairs(orders, task_rows=20_000)
+    known = baskets.known_baskets(orders, orders, orders, task_rows=2_000)
+    for rows, total, most in ((pairs, 400 * 50 * 49 // 2, 60_000), (known, 400 * 50, 6_000)):
+        tasks = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(tasks) == total and max(tasks) < most
