@@ -7,16 +7,18 @@ into fragments; each is counted apart from the others, and the counts are summed
 exact Jaccard similarity.
 
 Copies with equal sets are one node throughout.  Few sets that share an n-gram are all compared with each
-other.  In a larger group of near copies, all members are compared with the most typical one first.  Two members that this leaves apart can only be similar if they share
-an n-gram that the typical one lacks, or if one is enough smaller than it; only such pairs are compared
-themselves.  So no link between groups is lost, and no group is expanded into all its pairs.  Larger groups are
-parted by the size of their sets beforehand, as sets of very different sizes can't be similar.
+other.  In a larger group of near copies, all members are compared with the most typical one first.  What this leaves
+apart is described by how it differs from the n-grams that most members hold.  Members that differ little are similar
+for certain; any other similar pair shares some of its differences, and only such pairs are compared themselves.  So no
+link between groups is lost, and no group is expanded into all its pairs.  Larger groups are parted by the size of
+their sets beforehand, as sets of very different sizes can't be similar.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,6 +34,8 @@ from starmart.llm.words import distinct, mix, row_slices, word_hashes
 COMMON, MOST_COMMON = 3, 500_000
 #: So many sets that share an n-gram are all compared with each other; of more, each meets a typical one first.
 FEW = 8
+#: Of sets that share a difference from the usual, so many are all compared with each other; more are looked at anew.
+MANY = 64
 #: The n-grams of every set are counted in 2 to the power of this many buckets, or in more so that a bucket holds
 #: about ``BUCKET_LOAD``; this gives a bound on what two sets can share.
 BUCKET_BITS, BUCKET_LOAD = 8, 4
@@ -92,12 +96,11 @@ def _gram_order(docs: DataFrame, words: int) -> GramOrder:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = {set_key(g): g for g in ngram_sets(batch["text"], words) if len(g)}
-            grams = np.sort(np.concatenate([np.zeros(0, np.uint64), *sets.values()]))
-            starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
-            holders = np.diff(np.append(starts, len(grams)))
-            often = holders >= COMMON
-            yield pa.RecordBatch.from_arrays([pa.array(grams[starts][often].astype(np.int64)), pa.array(holders[often])],
-                                             ["gram", "n"])
+            grams = np.concatenate([np.zeros(0, np.uint64), *sets.values()])
+            grams.sort()
+            often = distinct(grams[COMMON - 1:][grams[COMMON - 1:] == grams[:len(grams) - COMMON + 1]])
+            holders = np.searchsorted(grams, often, "right") - np.searchsorted(grams, often)
+            yield pa.RecordBatch.from_arrays([pa.array(often.astype(np.int64)), pa.array(holders)], ["gram", "n"])
 
     found = (docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
              .orderBy(F.desc("n"), "gram").limit(MOST_COMMON).toPandas())
@@ -205,40 +208,47 @@ def _parts(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     chosen = np.zeros(1 << (MAP_BITS - 6), np.uint64)
     chosen[marks["word"].to_numpy(np.int64)] = marks["bits"].to_numpy(np.int64).astype(np.uint64)
 
+    edges = np.arange(1, PARTS, dtype=np.uint64) * np.uint64((1 << 64) // PARTS)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, rows = set(), []
-            for grams in ngram_sets(batch["text"], words):
-                if not len(grams) or (key := set_key(grams)) in seen:
-                    continue
-                place = (key % (1 << 64)) >> (64 - MAP_BITS)
-                if int(chosen[place >> 6]) >> (place & 63) & 1:
-                    seen.add(key)
-                    edges = np.arange(1, PARTS, dtype=np.uint64) * np.uint64((1 << 64) // PARTS)
-                    rows.append((key, len(grams), np.split(grams.astype(np.int64), np.searchsorted(grams, edges))))
-            columns = list(zip(*rows, strict=True)) or [()] * 3
-            kinds = [pa.int64(), pa.int64(), pa.list_(pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([pa.array([[list(p) for p in x] for x in c] if k == kinds[2] else c, k)
-                                              for c, k in zip(columns, kinds, strict=True)], ["set", "size", "parts"])
+            seen = set()
+            for begin, end in row_slices(batch["text"]):
+                rows = []
+                for grams in ngram_sets(batch["text"].slice(begin, end - begin), words):
+                    if not len(grams) or (key := set_key(grams)) in seen:
+                        continue
+                    place = (key % (1 << 64)) >> (64 - MAP_BITS)
+                    if int(chosen[place >> 6]) >> (place & 63) & 1:
+                        seen.add(key)
+                        rows.append((key, grams, np.diff(np.searchsorted(grams, edges), prepend=0, append=len(grams))))
+                grams = np.concatenate([np.zeros(0, np.uint64), *(g for _, g, _ in rows)]).astype(np.int64)
+                ends = np.cumsum([0, *(n for _, _, lengths in rows for n in lengths)], dtype=np.int32)
+                parts = pa.ListArray.from_arrays(pa.array(ends), pa.array(grams))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([key for key, _, _ in rows], pa.int64()), pa.array([len(g) for _, g, _ in rows], pa.int64()),
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * PARTS), parts)],
+                    ["set", "size", "parts"])
 
     return docs.select("text").mapInArrow(cut, "set long, size long, parts array<array<long>>").dropDuplicates(["set"])
 
 
-def _overlaps(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """Add ``size_a``, ``size_b``, ``shared`` and ``extra`` to pairs: overlaps are counted by part, then summed.
+def _overlaps(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """Add ``size_a``, ``size_b``, ``shared`` and ``differ`` to pairs: overlaps are counted by part, then summed.
 
-    ``extra`` holds n-grams of ``b`` that ``a`` lacks.  Of these, two similar sets share so many that the
-    first ones in order are enough to find one in common: as many as a similar set may lack, and one.
+    ``differ`` holds the n-grams that only one of the two has.  Those of ``b`` are made negative and so come first in
+    order, as they are rarer among near copies: many can lack the same n-gram, but few have the same new one.
     """
     for side in ("a", "b"):
         pairs = pairs.join(parts.select(F.col("set").alias(side), F.col("size").alias(f"size_{side}"),
                                         F.col("parts").alias(f"parts_{side}")), side)
     overlaps = F.zip_with("parts_a", "parts_b", lambda a, b: F.size(F.array_intersect(a, b)).cast("long"))
-    extra = F.flatten(F.zip_with("parts_a", "parts_b", lambda a, b: F.array_except(b, a)))
-    enough = (F.floor(F.col("size_b") * (100 - percent) / 100) + 1).cast("int")
+    new = F.flatten(F.zip_with("parts_a", "parts_b", lambda a, b: F.array_except(b, a)))
+    gone = F.flatten(F.zip_with("parts_a", "parts_b", lambda a, b: F.array_except(a, b)))
     return pairs.select("a", "b", "size_a", "size_b",
                         F.aggregate(overlaps, F.lit(0).cast("long"), lambda total, n: total + n).alias("shared"),
-                        F.slice(extra, F.lit(1), enough).alias("extra"))
+                        F.concat(F.transform(new, lambda g: g.bitwiseOR(F.lit(-1 << 63))),
+                                 F.transform(gone, lambda g: g.bitwiseAND(F.lit((1 << 63) - 1)))).alias("differ"))
 
 
 def _similar(percent: int, shared: Column, both: Column) -> Column:
@@ -282,45 +292,62 @@ def _typical_pairs(shared: DataFrame) -> DataFrame:
             .where("a <> b").distinct())
 
 
-def _open_pairs(company: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of sets with one ``key`` that are in different groups so far.
+def _recentred(groups: DataFrame, percent: int) -> DataFrame:
+    """Let ``differ`` of each set in a ``group`` tell how it differs from what most sets there hold.
 
-    For each key, the sets outside its largest group are paired with all sets of other groups.
+    It told so for some other set before; n-grams in which more than half of the group differ from that one change
+    sides.  Added are ``room``, ``lead`` (the set with the most room, and how much) and ``first``, see ``_left_apart``.
     """
-    members = (company.join(roots, F.col("set") == F.col("node"), "left")
-               .select("key", "set", F.coalesce("root", "set").alias("root")))
-    groups = members.groupBy("key", "root").agg(F.count("*").alias("n"))
-    main = (groups.groupBy("key").agg(F.max(F.struct("n", "root")).alias("main"), F.count("*").alias("groups"))
-            .where("groups > 1").select("key", F.col("main.root").alias("main")))
-    still = members.join(main, "key")
-    others = still.where("root <> main").select("key", F.col("set").alias("x"), F.col("root").alias("root_x"))
-    return (others.join(still, "key").where("root <> root_x")
-            .select(F.greatest("x", "set").alias("a"), F.least("x", "set").alias("b")))
+    members = groups.groupBy("group").agg(F.count("*").alias("members"))
+    usual = (groups.select("group", F.explode("differ").alias("gram")).groupBy("group", "gram").agg(F.count("*").alias("n"))
+             .join(members, "group").where("2 * n > members").groupBy("group").agg(F.collect_list("gram").alias("usual")))
+    swapped = F.array_union(F.array_except("differ", "usual"), F.array_except("usual", "differ"))
+    centred = (groups.join(usual, "group", "left").withColumn("differ", F.array_sort(F.coalesce(swapped, "differ")))
+               .drop("usual").withColumn("room", (100 - percent) * F.col("size") - (100 + percent) * F.size("differ")))
+    lead = centred.groupBy("group").agg(F.max(F.struct("room", "set")).alias("lead"))
+    # The least number of differences that a similar set shares, if one of the two has no room beside the lead.
+    lacking = F.when(F.col("room") + F.col("lead.room") < 0, -F.col("room") - F.col("lead.room")).otherwise(
+        F.col("lead.room") + 1 - F.col("room"))
+    keep = F.size("differ") - F.ceil(lacking / (2 * (100 + percent))) + 1
+    return centred.join(lead, "group").withColumn("first", F.slice("differ", F.lit(1), F.greatest(keep, F.lit(0)).cast("int")))
 
 
 def _left_apart(compared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """The pairs still to compare, after all sets of a fragment were compared with a typical set ``a``.
 
-    Take two sets x and y, y not similar to ``a``.  If neither holds an n-gram that the other holds and
-    ``a`` lacks, they share at most what each shares with ``a``.
+    The sets around ``a`` form a group.  Each is described by how it differs from what most of them hold.  Two sets
+    differ from each other in what only one of them has among these differences.  So a set has ``room``: what it may
+    differ from a similar one on its part, less what it differs from the usual.  Two sets with room for both together
+    are similar.  The one with the most room thus links all that fit it.  Any other similar pair shares differences,
+    at least one of those that come ``first`` in each.  Sets that do so are paired if they are few; if they are many,
+    they form a group of their own, at most half as large, with its own usual n-grams.
     """
-    apart = compared.where(~_similar(percent, F.col("shared"), F.col("size_a") + F.col("size_b")))
-    around = compared.join(apart.select("a").distinct(), "a", "left_semi")
-    extra = (around.select(F.col("b").alias("set"), "a", F.explode("extra").alias("gram"))
-             .select(F.xxhash64("a", "gram").alias("key"), "set"))
-    # The sizes that x may have for y to share enough with it: above by what y shares with ``a``.
-    least = F.ceil(F.col("size_b") * percent / 100)
-    most = F.floor(F.col("shared") * (100 + percent) / percent) - F.col("size_b")
-    small = (apart.where(most >= least)
-             .select("a", F.col("b").alias("y"), F.col("size_b").alias("size_y"),
-                     F.explode(F.sequence(least, most)).alias("size_b"))
-             .join(around.select("a", "b", "size_b", "shared"), ["a", "size_b"])
-             .where(_similar(percent, F.col("shared"), F.col("size_b") + F.col("size_y")) & (F.col("b") != F.col("y")))
-             .select(F.greatest("b", "y").alias("a"), F.least("b", "y").alias("b")))
-    for side in ("a", "b"):
-        small = small.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
-    small = small.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-    return _open_pairs(extra, roots).union(small).distinct()
+    apart = compared.where(~_similar(percent, F.col("shared"), F.col("size_a") + F.col("size_b"))).select("a").distinct()
+    groups = (compared.join(apart, "a", "left_semi").join(roots, F.col("b") == F.col("node"), "left")
+              .select(F.col("a").alias("group"), F.col("b").alias("set"), F.col("size_b").alias("size"),
+                      F.coalesce("root", "b").alias("root"), "differ"))
+    found = []
+    while not groups.isEmpty():
+        centred = written(_recentred(groups, percent), "centred")
+        outside = F.col("room") + F.col("lead.room") < 0
+        found.append(centred.where(~outside & (F.col("set") != F.col("lead.set")))
+                     .select(F.col("lead.set").alias("a"), F.col("set").alias("b")))
+        keys = written(centred.select(F.explode("first").alias("gram"), "group", "set", "root", outside.alias("outside"))
+                       .select(F.xxhash64("group", "gram").alias("key"), "group", "set", "root", "outside"), "keys")
+        open_keys = (keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("names"),
+                                             F.max("outside").alias("any"), (F.min("root") < F.max("root")).alias("several"))
+                     .where("any and several").dropDuplicates(["n", "names"]).select("key", "n"))
+        shared = written(keys.join(open_keys, "key"), "open")
+        some = shared.where(F.col("n") <= MANY)
+        x = some.where("outside").select("key", F.col("set").alias("x"), F.col("root").alias("root_x"))
+        found.append(some.join(x, "key").where("root <> root_x and (not outside or set < x)")
+                     .select(F.col("x").alias("a"), F.col("set").alias("b")))
+        groups = (shared.where(F.col("n") > MANY).select("key", "group", "set")
+                  .join(centred.select("group", "set", "size", "root", "differ"), ["group", "set"])
+                  .select(F.col("key").alias("group"), "set", "size", "root", "differ"))
+    if not found:
+        return compared.select("a", "b").limit(0)
+    return reduce(DataFrame.union, found).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -340,14 +367,14 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     typical = written(_typical_pairs(ranges.where(F.col("n") > FEW).select("fragment", "set")), "typical")
     both = few.union(typical)
     parts = written(_parts(docs, both.select(F.col("a").alias("set")).union(both.select("b")).distinct(), words), "parts")
-    compared = written(_overlaps(typical, parts, percent), "compared")
+    compared = written(_overlaps(typical, parts), "compared")
     enough = _similar(percent, F.col("shared"), F.col("size_a") + F.col("size_b"))
     links = written(compared.where(enough).select("a", "b")
-                    .union(_overlaps(few, parts, percent).where(enough).select("a", "b")), "similar")
+                    .union(_overlaps(few, parts).where(enough).select("a", "b")), "similar")
     roots = connect(links)
     more = written(_left_apart(compared, roots, percent), "apart")
     if not more.isEmpty():
-        roots = connect(links.union(_overlaps(more, parts, percent).where(enough).select("a", "b")))
+        roots = connect(links.union(_overlaps(more, parts).where(enough).select("a", "b")))
     return (rows.join(roots, F.col("set") == F.col("node"), "left")
             .select(*[F.col("row")[c].alias(c) for c in kept], "n_ngrams", F.coalesce("root", "set").alias("group")))
 
