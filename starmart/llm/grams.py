@@ -21,9 +21,9 @@ def byte_grams(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, n
 
     An n-gram is ``size`` bytes of UTF-8 (8 at most) packed into one integer.  Each text has a blank
     before and after it, and no n-gram reaches into another text.  Memory follows the run's bytes:
-    about 1 MB of text, or one longer text.
+    about 256 KB of text, or one longer text.
     """
-    for begin, end in row_slices(column, 1 << 20):
+    for begin, end in row_slices(column, 1 << 18):
         data, offsets = text_bytes(column.slice(begin, end - begin))
         lengths = np.diff(offsets)
         rows = np.repeat(np.arange(end - begin, dtype=np.int32), lengths + 1)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.grams import byte_grams, slots
+from starmart.llm.words import row_slices
 
 UNKNOWN = "und"
 GRAM = 4
@@ -128,7 +129,8 @@ def identify(filters: LanguageFilters | None, texts: pa.Array) -> tuple[list[str
     _, hits = filters.hits(texts)
     best, total = hits.argmax(axis=1), hits.sum(axis=1)
     scores = np.divide(hits.max(axis=1), total, out=np.zeros(len(texts)), where=total > 0)
-    lettered = np.array([t is not None and any(map(str.isalpha, t)) for t in texts.to_pylist()], bool)
+    lettered = np.array([t is not None and any(map(str.isalpha, t)) for begin, end in row_slices(texts, 1 << 18)
+                         for t in texts.slice(begin, end - begin).to_pylist()], bool)
     names = [filters.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered, strict=True)]
     return names, np.where(lettered, scores, 0.0)
 

@@ -42,13 +42,17 @@ def _byte_letters() -> dict[str, int]:
 
 
 @lru_cache(maxsize=2)
-def _encoders(path: str):
-    """Two encoders with one vocabulary, a fast one and one that takes any text, and the special tokens' texts.
+def _any_text_encoder(path: str):
+    """The encoder that takes any text and finds special tokens written out in it; loaded only for texts that need it."""
+    from tokenizers import Tokenizer
 
-    Only the second finds special tokens that are written out in a text.
-    """
+    return Tokenizer.from_file(path)
+
+
+@lru_cache(maxsize=2)
+def _fast_encoder(path: str):
+    """A fast encoder with the same vocabulary, and the special tokens' texts, which it doesn't know."""
     import tiktoken
-    from tokenizers import Tokenizer
 
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
@@ -59,7 +63,7 @@ def _encoders(path: str):
     for token in special:
         ranks.pop(token.encode(), None)
     fast = tiktoken.Encoding("bytes", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
-    return fast, Tokenizer.from_file(path), special
+    return fast, special
 
 
 def _has_long_run(text: str) -> bool:
@@ -70,10 +74,10 @@ def _has_long_run(text: str) -> bool:
 
 def encode(text: str | None, path: str) -> np.ndarray:
     """Token ids of a text, the end of text included."""
-    fast, plain, special = _encoders(path)
+    fast, special = _fast_encoder(path)
     text = text or ""
     slow = _has_long_run(text) or any(token in text for token in special)
-    ids = plain.encode(text, add_special_tokens=False).ids if slow else fast.encode_ordinary(text)
+    ids = _any_text_encoder(path).encode(text, add_special_tokens=False).ids if slow else fast.encode_ordinary(text)
     return np.array([*ids, END_OF_TEXT], "<u4")
 
 
